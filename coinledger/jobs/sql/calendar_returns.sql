@@ -15,7 +15,8 @@ WITH f AS (
 ),
 clean AS (
     SELECT * FROM f
-    QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY last_pipeline_run_utc DESC, current_price DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY last_pipeline_run_utc DESC, current_price DESC NULLS LAST,
+        symbol DESC NULLS LAST, name DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST, price_change_percentage_24h_in_currency DESC NULLS LAST, price_change_percentage_7d_in_currency DESC NULLS LAST, price_change_percentage_30d_in_currency DESC NULLS LAST) = 1
 )
 SELECT c.id, c.date, c.current_price,
        CASE WHEN b1.current_price IS NULL OR b1.current_price = 0 OR c.current_price IS NULL THEN NULL ELSE (c.current_price / b1.current_price - 1) * 100 END AS r1,

@@ -15,7 +15,8 @@ WITH f AS (
 ),
 clean AS (
     SELECT * FROM f
-    QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY last_pipeline_run_utc DESC, current_price DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY last_pipeline_run_utc DESC, current_price DESC NULLS LAST,
+        symbol DESC NULLS LAST, name DESC NULLS LAST, market_cap DESC NULLS LAST, total_volume DESC NULLS LAST, price_change_percentage_24h_in_currency DESC NULLS LAST, price_change_percentage_7d_in_currency DESC NULLS LAST, price_change_percentage_30d_in_currency DESC NULLS LAST) = 1
 ),
 pairs AS (
     SELECT c.id, CASE WHEN b.current_price IS NULL OR b.current_price = 0 OR c.current_price IS NULL THEN NULL ELSE (c.current_price / b.current_price - 1) * 100 END AS "trailing", CASE WHEN c.current_price IS NULL OR c.current_price = 0 OR fw.current_price IS NULL THEN NULL ELSE (fw.current_price / c.current_price - 1) * 100 END AS forward

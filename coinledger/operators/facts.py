@@ -27,19 +27,23 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     )
 
 
-def _winner_order() -> F.Column:
+def _winner_order(tie_break: list[str] = ()) -> F.Column:
     p = nan_to_null("current_price")
-    return F.struct(F.col("last_pipeline_run_utc"), p.isNotNull(), p)
+    # remaining columns, each non-null first then larger first, make the choice deterministic
+    rest = [e for c in tie_break for e in (F.col(c).isNotNull(), F.col(c))]
+    return F.struct(F.col("last_pipeline_run_utc"), p.isNotNull(), p, *rest)
 
 
 def clean_facts(facts: DataFrame) -> DataFrame:
     """One row per ``(id, date)``: the latest run's row, then the highest price (null and NaN last).
 
-    All columns of the winning row are kept, NaN read as null.
+    All columns of the winning row are kept, NaN read as null. Rows equal in run
+    and price are told apart by their other columns, larger and non-null first.
     """
     cols = [c for c in facts.columns if c not in ("id", "date")]
     f = nan_as_null(facts)
-    g = f.groupBy("id", "date").agg(F.max_by(F.struct(*cols), _winner_order()).alias("_w"))
+    ties = [c for c in cols if c not in ("last_pipeline_run_utc", "current_price")]
+    g = f.groupBy("id", "date").agg(F.max_by(F.struct(*cols), _winner_order(ties)).alias("_w"))
     return g.select("id", "date", *[F.col(f"_w.{c}").alias(c) for c in cols]).select(*facts.columns)
 
 

@@ -271,7 +271,8 @@ def align_series(requests: DataFrame) -> DataFrame:
     pts, keep = _grouped_points(requests, ())
     g = pts.groupBy(*keep, "timestamp_ms").agg(
         *[
-            F.expr(f"collect_list(value) FILTER (WHERE s = {i})").alias(f"_v{i}")
+            # values are wrapped in a struct because collect_list drops nulls
+            F.expr(f"collect_list(named_struct('v', value)) FILTER (WHERE s = {i})").alias(f"_v{i}")
             for i in range(len(schemas.SERIES_NAMES))
         ]
     )
@@ -282,7 +283,8 @@ def align_series(requests: DataFrame) -> DataFrame:
                 F.transform(
                     F.col("_v1"),
                     lambda c: F.transform(
-                        F.col("_v2"), lambda v: F.struct(p.alias("price"), c.alias("market_cap"), v.alias("total_volume"))
+                        F.col("_v2"),
+                        lambda v: F.struct(p["v"].alias("price"), c["v"].alias("market_cap"), v["v"].alias("total_volume")),
                     ),
                 )
             ),
