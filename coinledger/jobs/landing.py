@@ -15,8 +15,9 @@ def ingest_chart_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed landing table: one row per attempt (copies removed), classified usable or not."""
     raw = Tables(spark, tables_dir).chart_responses
     # Classify before de-duplicating, so only the short kind label, not the body, is shuffled.
-    kinded = raw.withColumn("kind", responses.classify_attempt_kind(F.col("http_status"), F.col("body")))
-    a = responses.distinct_attempts(kinded, [c for c in kinded.columns if c not in ("error", "body")])
+    parsed = responses.with_parsed_body(raw)
+    kinded = parsed.withColumn("kind", responses.classify_attempt_kind(F.col("http_status"), F.col("_j")))
+    a = responses.distinct_attempts(kinded, [c for c in kinded.columns if c not in ("error", "body", "_j")])
     return a.select(
         "response_id",
         "request_id",

@@ -42,7 +42,9 @@ def distinct_attempts(raw: DataFrame, columns: list[str] | None = None) -> DataF
     cols = columns or [c for c in raw.columns if c != "body"]
     if "response_id" not in cols:
         cols = ["response_id", *cols]
-    return landed_attempts(raw.select(*cols)).dropDuplicates(["response_id"])
+    # Copies of one response_id are identical rows, so a plain distinct is exact; it plans
+    # as a hash aggregation on the row, unlike first()-per-column de-duplication.
+    return landed_attempts(raw.select(*cols)).distinct()
 
 
 # --- bodies -----------------------------------------------------------------------------
@@ -97,9 +99,17 @@ def body_points(j: Column) -> Column:
     return F.concat(*parts)
 
 
-def classify_attempt_kind(status: Column, body: Column) -> Column:
-    """Usability of one attempt: transport, http_error, bad_body, empty or ok."""
-    j = parse_chart_body(body)
+def with_parsed_body(df: DataFrame, body: str = "body", out: str = "_j") -> DataFrame:
+    """Add the parsed body as a column, so every later use shares one parse.
+
+    Accessing fields of an inline ``from_json`` would let the optimizer split it
+    into one parse per field.
+    """
+    return df.withColumn(out, parse_chart_body(body))
+
+
+def classify_attempt_kind(status: Column, j: Column) -> Column:
+    """Usability of one attempt from its status and parsed body: transport, http_error, bad_body, empty or ok."""
     return (
         F.when(status.isNull(), F.lit("transport"))
         .when(status >= 400, F.lit("http_error"))
@@ -118,14 +128,12 @@ def quarantine(raw: DataFrame) -> DataFrame:
     error pages never travel through the shuffle.
     """
     ok = landed_attempts(raw).where(is_success_status("http_status"))
-    a = ok.select("response_id", "request_id", "id", "job", "run_date", "attempt", "http_status", "body").dropDuplicates(
-        ["response_id"]
-    )
-    j = parse_chart_body("body")
+    a = ok.select("response_id", "request_id", "id", "job", "run_date", "attempt", "http_status", "body").distinct()
+    j = F.col("_j")
     reason = F.when(~F.coalesce(body_well_formed(j), F.lit(False)), F.lit("parse")).when(
         ~body_has_common_timestamp(j), F.lit("empty")
     )
-    return a.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return with_parsed_body(a).withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_j")
 
 
 # --- requests ---------------------------------------------------------------------------
@@ -192,8 +200,7 @@ def resolve_requests(raw: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
 
 def with_body_checks(requests: DataFrame) -> DataFrame:
     """Add ``well_formed``, ``has_samples`` and ``usable`` (ok, parsed and with a sample) per request."""
-    j = parse_chart_body("body")
-    df = requests.withColumn("_j", j)
+    df = with_parsed_body(requests)
     well = F.col("ok") & F.coalesce(body_well_formed(F.col("_j")), F.lit(False))
     has = F.col("ok") & body_has_common_timestamp(F.col("_j"))
     return (
@@ -234,8 +241,8 @@ def decode_charts(requests: DataFrame) -> DataFrame:
 
     Bodies that do not parse give no rows, and an absent list gives none for its series.
     """
-    ok = requests.where(F.col("ok"))
-    pts = ok.select("request_id", "id", F.explode(body_points(parse_chart_body("body"))).alias("p"))
+    ok = with_parsed_body(requests.where(F.col("ok")).select("request_id", "id", "body"))
+    pts = ok.select("request_id", "id", F.explode(body_points(F.col("_j"))).alias("p"))
     return pts.select(
         "request_id",
         "id",
@@ -251,8 +258,8 @@ _REQUEST_ATTRS = ("request_id", "id", "job", "run_date", "pass_no", "requested_a
 
 def _grouped_points(requests: DataFrame, extra: tuple[str, ...]) -> DataFrame:
     keep = [c for c in (*_REQUEST_ATTRS, *extra) if c in requests.columns]
-    ok = requests.where(F.col("ok"))
-    return ok.select(*keep, F.explode(body_points(parse_chart_body("body"))).alias("p")).select(
+    ok = with_parsed_body(requests.where(F.col("ok")).select(*keep, "body"))
+    return ok.select(*keep, F.explode(body_points(F.col("_j"))).alias("p")).select(
         *keep,
         F.col("p.series_idx").alias("s"),
         F.col("p.pos").alias("pos"),

@@ -13,6 +13,7 @@ from coinledger.sources.tables import (
     scan_facts,
     scan_queue,
     scan_universe,
+    spread,
     table_path,
 )
 
@@ -29,5 +30,6 @@ __all__ = [
     "scan_facts",
     "scan_queue",
     "scan_universe",
+    "spread",
     "table_path",
 ]

@@ -98,6 +98,8 @@ def read_table(
 
 def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the known tables (see :data:`coinledger.schemas.TABLES`) from a folder."""
+    if name == "chart_responses":
+        return read_chart_responses(spark, table_path(root, name))
     return read_table(spark, table_path(root, name), schemas.TABLES[name])
 
 
@@ -171,9 +173,22 @@ def scan_queue(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     return normalize_queue(raw)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer splits than cores.
+
+    A file written as one large row group scans as one task, which would then
+    parse every JSON body alone. Large inputs already scan as many splits, so
+    for them this is a no-op and adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_chart_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Landed chart attempts with their declared schema."""
-    return read_table(spark, path, schemas.CHART_RESPONSES)
+    """Landed chart attempts with their declared schema, spread over the cluster's cores."""
+    return spread(read_table(spark, path, schemas.CHART_RESPONSES))
 
 
 def read_listing_pages(spark: SparkSession, path: str) -> DataFrame:
