@@ -22,6 +22,7 @@ from coinledger.operators.facts import calendar_returns, price_per_day
 from coinledger.operators.queue import new_items, upsert_queue
 from coinledger.operators.responses import latest_request, request_samples, resolve_requests, with_body_checks
 from coinledger.operators.series import nearest_to_midnight
+from coinledger.session import materialize
 
 FACT_COLUMNS = [f.name for f in schemas.DAILY_FACTS.fields]
 OK_STATES = ("ok", "ok_second_pass", "already_have")
@@ -145,7 +146,8 @@ def daily_update(
     labels = coin_labels(universe)
     stored_ids = facts.where(F.col("date") == F.lit(d)).select("id").distinct()
     todo = labels.join(stored_ids, "id", "left_anti")
-    reqs = daily_requests(responses, d, job)
+    # the run day's checked requests feed outcomes, samples and the status log: compute them once
+    reqs = materialize(daily_requests(responses, d, job))
     outcomes = pass_outcomes(reqs, todo)
     chosen = outcomes.where(F.col("request_id").isNotNull()).select("request_id")
     samples = request_samples(reqs.join(chosen, "request_id", "left_semi"))

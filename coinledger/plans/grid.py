@@ -33,9 +33,10 @@ def midnight_price_grid(
     ``samples`` is one row per ``(id, timestamp_ms)`` (see ``aligned_samples``);
     returns compare with this grid's own price 1, 7 and 30 days earlier.
     """
-    with_samples = coins.select("id").distinct().join(samples.select("id").distinct(), "id", "left_semi")
-    picks = nearest_to_midnight(samples, span_targets(with_samples, start, end))
-    rows = picks.select(
+    # With no distance limit every target of a coin that has samples gets a pick, so coins
+    # without samples are exactly those whose picks are null: no second pass over samples.
+    picks = nearest_to_midnight(samples, span_targets(coins.select("id").distinct(), start, end))
+    rows = picks.where(F.col("sample_ms").isNotNull()).select(
         "id",
         "date",
         "sample_ms",

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -48,3 +48,14 @@ def checkpoint_dir(spark: SparkSession, fallback_parent: str | None = None) -> s
     spark.conf.set(CHECKPOINT_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several outputs of a run (facts, queue,
+    status log): they then read it instead of each re-running its plan, and a
+    lost executor recomputes from the checkpoint rather than from landed data.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
