@@ -182,3 +182,84 @@ def second_pass_merge(responses: DataFrame, run_date: str | dt.date, job: str =
     """Final outcome per coin with a pass-1 request: ok, ok_second_pass or error_second_pass."""
     reqs = daily_requests(responses, run_date, job)
     return pass_outcomes(reqs).select("id", "outcome")
+
+
+def daily_updates(
+    universe: DataFrame,
+    facts: DataFrame,
+    responses: DataFrame,
+    start: str | dt.date,
+    end: str | dt.date,
+    run_hour_seconds: int = 6 * 3600,
+    job: str = "daily",
+) -> tuple[DataFrame, DataFrame]:
+    """The daily loads of days ``start..end`` at once, as if run day by day in date order.
+
+    The rows a day adds depend only on that day's responses and on which keys
+    are stored, never on rows added for other days; only returns look back, to
+    the stored price or else the price added for that earlier day. So the
+    sequential result is one batch computation: pick every (coin, run day) not
+    stored, then take calendar returns over stored prices united with the new
+    rows (their keys are disjoint). Each day's rows are stamped ``run day +
+    run_hour_seconds``. Returns ``(new_facts, queue_items)``, the latter one item
+    per coin and day that failed both passes.
+    """
+    labels = coin_labels(universe)
+    lo, hi = date_lit(start), date_lit(end)
+    raw = responses.where((F.col("job") == job) & F.col("run_date").between(lo, hi))
+    reqs = materialize(latest_request(with_body_checks(resolve_requests(raw)), ["id", "run_date", "pass_no"]))
+    keys = facts.where(F.col("date").between(lo, hi)).select("id", "date").distinct()
+    # every coin and day of the span (a generator per coin row), minus stored keys
+    todo = labels.select("id", "symbol", "name", F.explode(F.sequence(lo, hi)).alias("date")).join(
+        keys, ["id", "date"], "left_anti"
+    )
+    per_day = reqs.withColumn("_sid", F.concat_ws("|", "id", F.col("run_date").cast("string")))
+    outcomes = pass_outcomes(
+        per_day.drop("id").withColumnRenamed("_sid", "id"),
+        todo.select(F.concat_ws("|", "id", F.col("date").cast("string")).alias("id")),
+    )
+    chosen = outcomes.where(F.col("request_id").isNotNull())
+    samples = request_samples(reqs.join(chosen.select("request_id"), "request_id", "left_semi"), extra=())
+    s = samples.select(
+        F.concat_ws("|", "id", F.col("run_date").cast("string")).alias("id"),
+        "timestamp_ms",
+        "price",
+        "market_cap",
+        "total_volume",
+    )
+    targets = todo.select(
+        F.concat_ws("|", "id", F.col("date").cast("string")).alias("_sid"), "id", "symbol", "name", "date"
+    )
+    t = targets.join(chosen.select(F.col("id").alias("_sid")), "_sid", "left_semi")
+    picks = nearest_to_midnight(s, t.withColumnRenamed("id", "_coin").withColumnRenamed("_sid", "id"))
+    rows = picks.select(
+        F.col("_coin").alias("id"),
+        "symbol",
+        "name",
+        "date",
+        F.col("price").alias("current_price"),
+        "market_cap",
+        "total_volume",
+    )
+    base = price_per_day(facts).unionByName(rows.select("id", "date", "current_price"))
+    with_ret = calendar_returns(rows, base)
+    stamp = F.timestamp_seconds(F.unix_date("date").cast("long") * 86400 + F.lit(run_hour_seconds))
+    new_facts = with_ret.select(*FACT_COLUMNS[:-1], stamp.alias("last_pipeline_run_utc"))
+    failed = targets.join(
+        outcomes.where(F.col("outcome") == "error_second_pass").select(
+            F.col("id").alias("_sid"), F.col("error_second_pass").alias("error")
+        ),
+        "_sid",
+    )
+    items = failed.select(
+        "id",
+        "symbol",
+        "name",
+        "date",
+        F.lit("queued").alias("status"),
+        F.lit(1).cast("int").alias("attempts"),
+        F.coalesce(F.col("error"), F.lit("")).alias("last_error"),
+        stamp.alias("first_seen_utc"),
+        stamp.alias("last_attempt_utc"),
+    )
+    return new_facts, items

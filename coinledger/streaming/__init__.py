@@ -1,0 +1,11 @@
+"""Structured Streaming jobs over landed chart attempts (samples, hourly bars, daily load)."""
+
+from coinledger.streaming.landed import (
+    DailyFactStream,
+    HourlyBarTable,
+    SampleTable,
+    landed_stream,
+    run_landed_stream,
+)
+
+__all__ = ["DailyFactStream", "HourlyBarTable", "SampleTable", "landed_stream", "run_landed_stream"]
