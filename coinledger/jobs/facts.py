@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinledger import schemas
+from coinledger import ml, schemas
 from coinledger.jobs.context import STORED_SPAN, Tables
 from coinledger.operators import analytics, facts
 
@@ -96,3 +96,13 @@ def find_gaps(spark: SparkSession, tables_dir: str, start: str = STORED_SPAN[0],
 def clean_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean price series (``id, date, current_price``) used by the models."""
     return _clean(spark, tables_dir).select("id", "date", F.col("current_price"))
+
+
+def momentum_sign_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-week direction per coin and day from trailing returns and volatility (time-split logistic regression)."""
+    return ml.momentum_sign_classifier(_clean(spark, tables_dir))
+
+
+def volatility_clusters(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Coins grouped into volatility regimes by k-means on their rolling-volatility profile."""
+    return ml.volatility_clusters(_clean(spark, tables_dir), k)
