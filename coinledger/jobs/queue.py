@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coinledger.jobs.context import RETRY_NOW, RETRY_RUN_DATE, RUN_SPAN, Tables
 from coinledger.operators import facts, queue
+from coinledger.plans.replay import replay_retry_runs
 from coinledger.plans.retry import retry_requests
 from coinledger.sources import normalize_queue
 
@@ -61,3 +62,19 @@ def mark_failures(
 def queue_age_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per status: item count, largest attempt count and oldest date."""
     return queue.queue_age_report(Tables(spark, tables_dir).retry_queue)
+
+
+def queue_lifecycle_replay(
+    spark: SparkSession, tables_dir: str, start: str = RUN_SPAN[0], end: str = RUN_SPAN[1]
+) -> DataFrame:
+    """The retry queue after replaying every retry run of the span in order from the stored state."""
+    t = Tables(spark, tables_dir)
+    return replay_retry_runs(t.retry_queue, t.daily_facts, t.chart_responses, start, end).queue
+
+
+def queue_lifecycle_replay_facts(
+    spark: SparkSession, tables_dir: str, start: str = RUN_SPAN[0], end: str = RUN_SPAN[1]
+) -> DataFrame:
+    """The fact rows filled while replaying every retry run of the span."""
+    t = Tables(spark, tables_dir)
+    return replay_retry_runs(t.retry_queue, t.daily_facts, t.chart_responses, start, end).new_facts
