@@ -88,6 +88,22 @@ def new_items(failed: DataFrame, date: str | dt.date, now: str | dt.datetime) ->
     )
 
 
+def gap_items(gaps: DataFrame, labels: DataFrame, now: str | dt.datetime, reason: str = "never attempted") -> DataFrame:
+    """Queue items for coin-days that were never stored nor queued (``gaps``: ``id, date``)."""
+    t = ts_lit(now)
+    return gaps.join(labels.select("id", "symbol", "name"), "id").select(
+        "id",
+        "symbol",
+        "name",
+        "date",
+        F.lit("queued").alias("status"),
+        F.lit(1).cast("int").alias("attempts"),
+        F.lit(reason).alias("last_error"),
+        t.alias("first_seen_utc"),
+        t.alias("last_attempt_utc"),
+    )
+
+
 def upsert_queue(queue: DataFrame, items: DataFrame, now: str | dt.datetime) -> DataFrame:
     """Merge new items into the queue.
 

@@ -402,3 +402,16 @@ def test_queue_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     empty = str(tmp_path / "empty.csv")
     write_queue(q.limit(0), empty, fmt="csv")
     assert scan_queue(spark, empty).count() == 0
+
+
+def test_gaps_become_queue_items(spark):
+    from coinledger.operators.analytics import find_gaps
+
+    coins = spark.createDataFrame([("a", "sa", "A"), ("a", "sa", "A"), ("b", "sb", "B")], "id string, symbol string, name string")
+    stored = spark.createDataFrame([("a", "sa", "A", D, 1.0, 1.0, 1.0, None, None, None, None)], schemas.DAILY_FACTS)
+    q = _queue(spark, [("b", "sb", "B", D + dt.timedelta(1), "queued", 1, "", None, None)])
+    gaps = find_gaps(coins, stored, q, D, D + dt.timedelta(1))
+    assert sorted((r.id, r.date) for r in gaps.collect()) == [("a", D + dt.timedelta(1)), ("b", D)]
+    merged = queue.upsert_queue(q, queue.gap_items(gaps, coins.distinct(), NOW), NOW)
+    assert merged.count() == 3
+    assert find_gaps(coins, stored, merged, D, D + dt.timedelta(1)).count() == 0
