@@ -96,21 +96,6 @@ def calendar_returns(
     return out.drop("_d", "_bp", "_own")
 
 
-def returns_on_day(rows: DataFrame, prices: DataFrame, horizons: Iterable[int] = schemas.HORIZONS) -> DataFrame:
-    """Calendar returns for rows of one day, looking up only the ``n`` bases each row needs.
-
-    ``prices`` is first reduced to the dates ``date - n`` of the rows (a
-    semi-join on the few distinct dates), so a daily load touches three days of
-    stored prices rather than the whole table.
-    """
-    horizons = list(horizons)
-    dates = rows.select(
-        F.explode(F.array(*[F.date_sub("date", n) for n in horizons])).alias("date")
-    ).distinct()
-    needed = prices.join(dates, "date", "left_semi")
-    return calendar_returns(rows, needed, horizons)
-
-
 def daily_returns(clean: DataFrame) -> DataFrame:
     """``r1`` of each clean key: percent change against the clean price of the day before."""
     return calendar_returns(clean, None, (1,), names=("r1",))
