@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coinledger.jobs.context import RETRY_NOW, RETRY_RUN_DATE, RUN_SPAN, Tables
 from coinledger.operators import facts, queue
 from coinledger.plans.replay import replay_retry_runs
-from coinledger.plans.retry import retry_requests
+from coinledger.plans.retry import retry_requests, stored_keys_of
 from coinledger.sources import normalize_queue
 
 
@@ -26,13 +26,13 @@ def order_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def satisfied_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queue items whose fact row already exists."""
     t = Tables(spark, tables_dir)
-    return queue.satisfied_items(t.retry_queue, facts.existing_keys(t.daily_facts))
+    return queue.satisfied_items(t.retry_queue, stored_keys_of(t.daily_facts, t.retry_queue))
 
 
 def dequeue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queue items whose key is not stored yet."""
     t = Tables(spark, tables_dir)
-    return queue.dequeue(t.retry_queue, facts.existing_keys(t.daily_facts))
+    return queue.dequeue(t.retry_queue, stored_keys_of(t.daily_facts, t.retry_queue))
 
 
 def pending_keys(spark: SparkSession, tables_dir: str, start: str = RUN_SPAN[0], end: str = RUN_SPAN[1]) -> DataFrame:
@@ -45,7 +45,7 @@ def pending_keys(spark: SparkSession, tables_dir: str, start: str = RUN_SPAN[0],
 def plan_fetch_windows(spark: SparkSession, tables_dir: str, today: str = RETRY_RUN_DATE) -> DataFrame:
     """One fetch per coin with pending items: item count, oldest date, days of history."""
     t = Tables(spark, tables_dir)
-    pending = queue.dequeue(t.retry_queue, facts.existing_keys(t.daily_facts))
+    pending = queue.dequeue(t.retry_queue, stored_keys_of(t.daily_facts, t.retry_queue))
     return queue.plan_fetch_windows(pending, today)
 
 

@@ -26,11 +26,10 @@ from pyspark.sql import functions as F
 
 from coinledger import schemas
 from coinledger.functions import date_lit
-from coinledger.operators.facts import existing_keys, price_per_day
 from coinledger.operators.queue import QUEUE_COLUMNS, order_queue
 from coinledger.operators.responses import latest_request, request_samples, resolve_requests, with_body_checks
 from coinledger.operators.series import nearest_to_midnight
-from coinledger.plans.retry import ordered_fill_returns
+from coinledger.plans.retry import lookback_keys, ordered_fill_returns, stored_keys_of, stored_prices_of
 from coinledger.session import materialize
 
 FACT_COLUMNS = [f.name for f in schemas.DAILY_FACTS.fields]
@@ -74,7 +73,7 @@ def replay_retry_runs(
     """The queue and the filled fact rows after every retry run of ``start..end``, in order."""
     runs = materialize(retry_runs(responses, start, end, job))
     q = queue.select(*QUEUE_COLUMNS).withColumn("attempts", F.coalesce(F.col("attempts"), F.lit(0)).cast("int"))
-    keys = existing_keys(facts)
+    keys = stored_keys_of(facts, q)
     pending = order_queue(q.join(keys, ["id", "date"], "left_anti"))
 
     first_ok = runs.where(F.col("usable")).groupBy("id").agg(
@@ -104,7 +103,8 @@ def replay_retry_runs(
             "id", "symbol", "name", "date", "seq", F.col("price").alias("current_price"), "market_cap", "total_volume"
         )
     )
-    with_ret = ordered_fill_returns(filled, price_per_day(facts)).join(chosen.select("id", "_now"), "id")
+    stored = stored_prices_of(facts, lookback_keys(filled))
+    with_ret = ordered_fill_returns(filled, stored).join(chosen.select("id", "_now"), "id")
     new_facts = with_ret.select(*FACT_COLUMNS[:-1], F.col("_now").alias("last_pipeline_run_utc"))
 
     # the queue: satisfied and filled items leave; the rest carry their coin's failed runs
