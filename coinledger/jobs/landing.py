@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coinledger.jobs.context import RUN_SPAN, Tables
+from coinledger.operators import facts as fact_ops
 from coinledger.operators import monitoring, responses, series
 from coinledger.operators.queue import span_targets
 from coinledger.plans.daily import coin_labels
@@ -76,7 +77,7 @@ def attach_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Samples of universe coins labelled with symbol and name (a repeated id takes its smallest pair)."""
     t = Tables(spark, tables_dir)
     s = aligned_samples(spark, tables_dir).select("id", "timestamp_ms", "price")
-    return s.join(coin_labels(t.universe), "id").select("id", "timestamp_ms", "symbol", "name", "price")
+    return fact_ops.attach_metadata(s, coin_labels(t.universe)).select("id", "timestamp_ms", "symbol", "name", "price")
 
 
 def nearest_to_midnight(

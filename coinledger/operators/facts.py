@@ -104,3 +104,17 @@ def daily_returns(clean: DataFrame) -> DataFrame:
 def union_evolving(stored: DataFrame, new: DataFrame) -> DataFrame:
     """UNION ALL by column name, null-padding columns absent on either side; stored columns come first."""
     return stored.unionByName(new, allowMissingColumns=True)
+
+
+def project_daily(picks: DataFrame, run_stamp: F.Column) -> DataFrame:
+    """The 11-column daily row from picks with returns: ``date`` is the target day, the sample's own
+    time is dropped, and every row of the run carries the same ``last_pipeline_run_utc``."""
+    cols = [f.name for f in schemas.DAILY_FACTS.fields]
+    if "current_price" not in picks.columns:
+        picks = picks.withColumnRenamed("price", "current_price")
+    return picks.select(*cols[:-1], run_stamp.alias(cols[-1]))
+
+
+def attach_metadata(rows: DataFrame, coins: DataFrame, columns: tuple[str, ...] = ("symbol", "name")) -> DataFrame:
+    """Label rows with dimension columns by ``id`` (an inner join: rows of unknown coins drop out)."""
+    return rows.join(coins.select("id", *columns), "id")

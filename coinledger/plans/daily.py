@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coinledger import schemas
 from coinledger.functions import as_date, date_lit, ts_lit
-from coinledger.operators.facts import calendar_returns, price_per_day
+from coinledger.operators.facts import calendar_returns, price_per_day, project_daily
 from coinledger.operators.queue import new_items, upsert_queue
 from coinledger.operators.responses import latest_request, request_samples, resolve_requests, with_body_checks
 from coinledger.operators.series import nearest_to_midnight
@@ -166,8 +166,7 @@ def daily_update(
         "market_cap",
         "total_volume",
     )
-    with_ret = calendar_returns(rows, base)
-    new_facts = with_ret.select(*FACT_COLUMNS[:-1], ts_lit(now).alias("last_pipeline_run_utc"))
+    new_facts = project_daily(calendar_returns(rows, base), ts_lit(now))
     log = status_log(labels, stored_ids, outcomes)
     return DailyRun(
         new_facts=new_facts,
@@ -242,9 +241,8 @@ def daily_updates(
         "total_volume",
     )
     base = price_per_day(facts).unionByName(rows.select("id", "date", "current_price"))
-    with_ret = calendar_returns(rows, base)
     stamp = F.timestamp_seconds(F.unix_date("date").cast("long") * 86400 + F.lit(run_hour_seconds))
-    new_facts = with_ret.select(*FACT_COLUMNS[:-1], stamp.alias("last_pipeline_run_utc"))
+    new_facts = project_daily(calendar_returns(rows, base), stamp)
     failed = targets.join(
         outcomes.where(F.col("outcome") == "error_second_pass").select(
             F.col("id").alias("_sid"), F.col("error_second_pass").alias("error")

@@ -12,15 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinledger import schemas
 from coinledger.functions import ts_lit, utc_date_of_ms
-from coinledger.operators.facts import calendar_returns
+from coinledger.operators.facts import calendar_returns, project_daily
 from coinledger.operators.history import one_per_sample
 from coinledger.operators.queue import span_targets
 from coinledger.operators.series import nearest_to_midnight
 
-FACT_COLUMNS = [f.name for f in schemas.DAILY_FACTS.fields]
-
 
 def midnight_price_grid(
     samples: DataFrame,
@@ -78,5 +75,4 @@ def history_to_daily(history: DataFrame, run_stamp: str | dt.datetime) -> DataFr
         "market_cap",
         "total_volume",
     )
-    out = calendar_returns(rows)
-    return out.select(*FACT_COLUMNS[:-1], ts_lit(run_stamp).alias("last_pipeline_run_utc"))
+    return project_daily(calendar_returns(rows), ts_lit(run_stamp))

@@ -24,15 +24,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coinledger import schemas
 from coinledger.functions import date_lit
+from coinledger.operators.facts import project_daily
 from coinledger.operators.queue import QUEUE_COLUMNS, order_queue
 from coinledger.operators.responses import latest_request, request_samples, resolve_requests, with_body_checks
 from coinledger.operators.series import nearest_to_midnight
 from coinledger.plans.retry import lookback_keys, ordered_fill_returns, stored_keys_of, stored_prices_of
 from coinledger.session import materialize
 
-FACT_COLUMNS = [f.name for f in schemas.DAILY_FACTS.fields]
 # Retry runs of a day: 06:15 and 18:15 UTC (seconds after midnight).
 RUN_TIMES = (6 * 3600 + 15 * 60, 18 * 3600 + 15 * 60)
 
@@ -105,7 +104,7 @@ def replay_retry_runs(
     )
     stored = stored_prices_of(facts, lookback_keys(filled))
     with_ret = ordered_fill_returns(filled, stored).join(chosen.select("id", "_now"), "id")
-    new_facts = with_ret.select(*FACT_COLUMNS[:-1], F.col("_now").alias("last_pipeline_run_utc"))
+    new_facts = project_daily(with_ret, F.col("_now"))
 
     # the queue: satisfied and filled items leave; the rest carry their coin's failed runs
     left = q.join(keys, ["id", "date"], "left_anti").join(filled.select("id", "date"), ["id", "date"], "left_anti")

@@ -3,6 +3,7 @@
 from coinledger.sources.tables import (
     MissingColumnError,
     cast_to_schema,
+    coerce_and_default,
     empty_frame,
     normalize_queue,
     read_chart_responses,
@@ -20,6 +21,7 @@ from coinledger.sources.tables import (
 __all__ = [
     "MissingColumnError",
     "cast_to_schema",
+    "coerce_and_default",
     "empty_frame",
     "normalize_queue",
     "read_chart_responses",

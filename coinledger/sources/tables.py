@@ -50,6 +50,21 @@ def cast_to_schema(df: DataFrame, schema: StructType, fill_missing: bool = True)
     return df.select(*cols)
 
 
+def coerce_and_default(df: DataFrame, schema: StructType, defaults: dict | None = None) -> DataFrame:
+    """Cast to the schema by name, add absent columns, fill nulls from ``defaults`` and read NaN as null."""
+    defaults = defaults or {}
+    out = cast_to_schema(df, schema)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() == "double":
+            c = F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+        if f.name in defaults:
+            c = F.coalesce(c, F.lit(defaults[f.name]).cast(f.dataType))
+        cols.append(c.alias(f.name))
+    return out.select(*cols)
+
+
 def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("header", True)
