@@ -102,20 +102,25 @@ def sample_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run day and job: requests, successful requests, attempts and transport errors."""
     return monitoring.response_outcome_counts(Tables(spark, tables_dir).chart_responses)
 
 
 def rate_limit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin: attempts, rate-limited attempts and requests rate-limited on all five attempts."""
     return monitoring.rate_limit_report(Tables(spark, tables_dir).chart_responses)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run day and job: attempts that landed after their run day ended, and the largest delay."""
     return monitoring.late_arrivals(Tables(spark, tables_dir).chart_responses)
 
 
 def landing_lag_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job: approximate median, 95th and 99th percentile of landing delay."""
     return monitoring.landing_lag_percentiles(Tables(spark, tables_dir).chart_responses)
 
 
 def approx_distinct_coins_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run day: approximate number of coins with a successful request."""
     return monitoring.approx_distinct_coins_per_day(Tables(spark, tables_dir).chart_responses)
