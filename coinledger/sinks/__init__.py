@@ -3,7 +3,7 @@
 from coinledger.sinks.writers import (
     append_facts,
     facts_after_append,
-    overwrite_history,
+    write_history_snapshot,
     write_queue,
     write_quarantine,
     write_snapshot,
@@ -13,7 +13,7 @@ from coinledger.sinks.writers import (
 __all__ = [
     "append_facts",
     "facts_after_append",
-    "overwrite_history",
+    "write_history_snapshot",
     "write_queue",
     "write_quarantine",
     "write_snapshot",

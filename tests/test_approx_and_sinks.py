@@ -81,12 +81,12 @@ def test_append_facts_is_idempotent(spark, sf0001, tmp_path):
     assert keys.where("count > 1").count() == stored.groupBy("id", "date").count().where("count > 1").count()
 
 
-def test_history_overwrite_skips_empty_and_snapshots_refuse_overwrite(spark, tmp_path):
-    from coinledger.sinks import overwrite_history, write_queue
+def test_history_snapshot_skips_empty_and_snapshots_refuse_overwrite(spark, tmp_path):
+    from coinledger.sinks import write_history_snapshot, write_queue
 
     empty = spark.createDataFrame([], schemas.HISTORY_FACTS)
     target = str(tmp_path / "history")
-    assert overwrite_history(empty, target) is False
+    assert write_history_snapshot(empty, target) is False
     assert not os.path.exists(target)
     q = spark.createDataFrame([], schemas.RETRY_QUEUE)
     snap = str(tmp_path / "queue-1")
