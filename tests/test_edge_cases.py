@@ -415,3 +415,19 @@ def test_gaps_become_queue_items(spark):
     merged = queue.upsert_queue(q, queue.gap_items(gaps, coins.distinct(), NOW), NOW)
     assert merged.count() == 3
     assert find_gaps(coins, stored, merged, D, D + dt.timedelta(1)).count() == 0
+
+
+def test_retry_pick_failure_marks_only_that_item(spark):
+    t0 = dt.datetime(2025, 12, 2, tzinfo=UTC)
+    far = D - dt.timedelta(days=40)
+    q = _queue(spark, [("c", "s", "n", D, "queued", 1, "", t0, None), ("c", "s", "n", far, "queued", 2, "", t0, None)])
+    t = dt.datetime(2025, 12, 4, 6, 15, tzinfo=UTC)
+    resp = _attempt(spark, [(1, 1, "c", "retry", dt.date(2025, 12, 4), 1, 1, t, 200, _body([[M - MIN, 3.0]]))])
+    run = retry.retry_drain(
+        q, spark.createDataFrame([], schemas.DAILY_FACTS), resp, dt.date(2025, 12, 4), t, max_distance_ms=86_400_000
+    )
+    assert [r.date for r in run.new_facts.collect()] == [D]
+    left = run.queue.collect()
+    assert len(left) == 1 and left[0].date == far and left[0].attempts == 3 and left[0].status == "error"
+    s = run.summary.collect()[0]
+    assert (s.removed, s.remaining, s.failures) == (1, 1, 1)
