@@ -3,7 +3,7 @@
 An item is cut at word starts into pieces of at least 12 bytes. Its error budget
 is one less than its pieces, about one edit in 16 bytes. A copy within the budget
 leaves at least one piece intact, so every copy holds an exact piece, whatever
-was edited. Pieces are found by the first eight bytes at each word of a text, as
+was edited. Pieces are found by the first twelve bytes at each word of a text, as
 one vectorised lookup; around a hit, Myers' bit-parallel algorithm gives the
 least edit distance between the item and any part of the text.
 
@@ -79,6 +79,15 @@ def least_distance(item: bytes, text: bytes) -> int:
     return best
 
 
+def _heads(data: np.ndarray, words: np.ndarray, size: int) -> np.ndarray:
+    """One number for the first ``size`` bytes at each of ``words``."""
+    padded = np.r_[data, np.zeros(PIECE_BYTES, dtype=np.uint8)]
+    eight = np.ndarray(len(data) + PIECE_BYTES - 7, dtype="<u8", buffer=padded, strides=(1,))
+    if size <= 8:
+        return eight[words] & np.uint64((1 << 8 * size) - 1)
+    return eight[words] * np.uint64(0x9E3779B97F4A7C15) + (eight[words + 4] << np.uint64(8 * (PIECE_BYTES - size)))
+
+
 class PassageIndex:
     """Finds the items ``(item_id, text)`` in texts."""
 
@@ -88,7 +97,7 @@ class PassageIndex:
             ids.append(item_id)
             texts.append(text)
         self.items: list[tuple[int, bytes, int]] = []
-        found: list[tuple[int, int, int, int, int]] = []  # first bytes, how many of them count, item, bounds of the piece
+        found: list[tuple[int, int, int, int, int]] = []  # head, bytes in it, item, bounds of the piece
         for first, data, offsets in spaced_words(pa.array(texts, pa.large_string())):
             for k, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
                 item = data[a:b].tobytes().rstrip()
@@ -96,8 +105,9 @@ class PassageIndex:
                 if item:
                     parts = pieces(item)
                     for start, end in parts:
-                        size = min(8, end - start)
-                        found.append((int.from_bytes(item[start : start + size], "little"), size, len(self.items), start, end))
+                        size = min(PIECE_BYTES, end - start)
+                        head = _heads(np.frombuffer(item[start:end], np.uint8), np.zeros(1, np.int64), size)
+                        found.append((int(head[0]), size, len(self.items), start, end))
                     self.items.append((ids[first + k], item, len(parts) - 1))
         self.lookups = []
         for size in sorted({f[1] for f in found}):
@@ -105,7 +115,7 @@ class PassageIndex:
             heads = np.array([f[0] for f in own], dtype=np.uint64)
             seen = np.zeros(1 << 20, dtype=bool)
             seen[self._slot(heads)] = True
-            self.lookups.append((np.uint64((1 << 8 * size) - 1), heads, np.packbits(seen), own))
+            self.lookups.append((size, heads, np.packbits(seen), own))
 
     @staticmethod
     def _slot(heads: np.ndarray) -> np.ndarray:
@@ -114,15 +124,13 @@ class PassageIndex:
     def search(self, column: pa.Array) -> list[list[tuple[int, int]]]:
         """For each text the items within their budgets: (item_id, distance), by item."""
         found: list[dict[int, int]] = [{} for _ in range(len(column))]
-        lookups = [(mask, heads, np.unpackbits(seen).view(bool), own) for mask, heads, seen, own in self.lookups]
+        lookups = [(size, known, np.unpackbits(seen).view(bool), own) for size, known, seen, own in self.lookups]
         for first, data, offsets in spaced_words(column) if lookups else ():
-            padded = np.r_[data, np.zeros(8, dtype=np.uint8)]
             words = np.flatnonzero(data == _SPACE)
-            heads = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))[words]
-            for mask, known, seen, own in lookups:
-                masked = heads & mask
-                hits = np.flatnonzero(seen[self._slot(masked)])
-                lows, highs = np.searchsorted(known, masked[hits]), np.searchsorted(known, masked[hits], side="right")
+            for size, known, seen, own in lookups:
+                heads = _heads(data, words, size)
+                hits = np.flatnonzero(seen[self._slot(heads)])
+                lows, highs = np.searchsorted(known, heads[hits]), np.searchsorted(known, heads[hits], side="right")
                 for hit, low, high in zip(hits[lows < highs], lows[lows < highs], highs[lows < highs], strict=True):
                     at = int(words[hit])
                     text = int(np.searchsorted(offsets, at, side="right")) - 1
