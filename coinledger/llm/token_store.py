@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -33,6 +34,10 @@ SEGMENTS = "part int, segment int, doc_ids array<bigint>, bounds binary, ids bin
 # before the space would cut a pre-token of the byte-level pattern in two.
 _INNER_SPACE = re.compile(r"\s (?:\s|$)")
 
+# Byte-level vocabularies write a byte as a letter: printable ones as themselves, the others from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 class TextEncoder:
     """Encodes whole texts with a tokenizer of the ``tokenizers`` library.
@@ -47,15 +52,27 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         spec = json.loads(tokenizer_json)
         before = spec.get("pre_tokenizer") or {}
         self._by_word = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and not spec.get("normalizer")
-        self._words = _Remembered(lambda word: self._whole(" " + word), remember)
+        self._words = _Remembered(self._word, remember)
+        self._marks = _Remembered(self._whole, remember)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        """A word after a space. Punctuation behind its last letter is encoded apart, as the pattern does."""
+        bare = word.rstrip(string.punctuation)
+        if bare and bare != word and bare[-1].isalpha():
+            return self._words[bare] + self._marks[word[len(bare) :]]
+        if word.isalpha():  # one pre-token: the model alone gives its ids, without offsets and masks
+            found = self._model.tokenize((" " + word).encode().decode("latin-1").translate(_BYTE_LETTERS))
+            return np.array([piece.id for piece in found], dtype=self.dtype).tobytes()
+        return self._whole(" " + word)
+
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian integers of ``dtype``."""
         if not self._by_word or _INNER_SPACE.search(text):
