@@ -97,11 +97,15 @@ def write_token_store(
     docs: DataFrame, path: str, tokenizer_json: str, end_id: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> None:
     """Encode every text of ``docs`` and write the store to the new folder ``path``, in ascending id order."""
+    # A broadcast value lives as long as its worker process: the next task there finds the words already encoded.
+    worker = docs.sparkSession.sparkContext.broadcast({})
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part = TextEncoder(tokenizer_json), TaskContext.get().partitionId()
+        if "encoder" not in worker.value:
+            worker.value["encoder"] = TextEncoder(tokenizer_json)
+        encoder, part = worker.value["encoder"], TaskContext.get().partitionId()
         end = np.array([end_id], dtype=encoder.dtype).tobytes()
         doc_ids: list[int | None] = []
         pieces: list[bytes] = []
