@@ -174,7 +174,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = compared.groupBy("rep").agg(F.sum("links").alias("links"))
     reached = connected_components(compared.select("rep", "least"))
 
-    of_document = signed.join(classes.select("content", "rep", "copies"), "content", "left")
+    named = signed.withColumn("content", F.when(F.col("id").isNotNull(), F.col("content")))
+    of_document = named.join(classes.select("content", "rep", "copies"), "content", "left")
     result = of_document.join(linked, "rep", "left").join(reached.withColumnRenamed("id", "rep"), "rep", "left")
     class_id = F.coalesce("component", "rep", "id")
     return result.select(

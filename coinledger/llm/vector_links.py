@@ -90,7 +90,8 @@ def near_duplicate_vectors(
     reached = connected_components(compared.select("rep", "least")).withColumnRenamed("id", "rep")
     known = classes.join(linked, "rep", "left").join(reached, "rep", "left")
     component = F.coalesce("component", "rep", "vec_id")
-    return rows.join(known, "embedding", "left").select(
+    named = rows.withColumn("embedding", F.when(F.col("vec_id").isNotNull(), F.col("embedding")))
+    return named.join(known, "embedding", "left").select(
         "vec_id",
         F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).alias("n_links"),
         component.alias("component_id"),
