@@ -55,24 +55,25 @@ def momentum_persistence(clean: DataFrame, horizon: int = 7) -> DataFrame:
 
     A pair exists for day D when the prices at D - h, D and D + h are all
     present and non-null and both bases are non-zero. The correlation is null
-    for fewer than 3 pairs or a constant side.
+    for fewer than 3 pairs or a constant side; a coin without pairs has ``n`` 0.
     """
     p = clean.select("id", "date", "current_price")
     back = F.max("current_price").over(_day_window(-horizon, -horizon))
     fwd = F.max("current_price").over(_day_window(horizon, horizon))
     d = p.select("id", "current_price", back.alias("_pb"), fwd.alias("_pf"))
-    pairs = d.where(
+    pair = (
         F.col("current_price").isNotNull()
         & F.col("_pb").isNotNull()
         & F.col("_pf").isNotNull()
         & (F.col("_pb") != 0)
         & (F.col("current_price") != 0)
-    ).select(
+    )
+    pairs = d.select(
         "id",
-        pct_return("current_price", "_pb").alias("trailing"),
-        pct_return("_pf", "current_price").alias("forward"),
+        F.when(pair, pct_return("current_price", "_pb")).alias("trailing"),
+        F.when(pair, pct_return("_pf", "current_price")).alias("forward"),
     )
-    n = F.count(F.lit(1))
+    n = F.count("trailing")
     return pairs.groupBy("id").agg(n.alias("n"), _guarded_corr("trailing", "forward", n).alias("corr"))
 
 

@@ -51,9 +51,13 @@ def distinct_attempts(raw: DataFrame, columns: list[str] | None = None) -> DataF
 
 
 def parse_chart_body(body: Column | str = "body") -> Column:
-    """Parse a chart body; malformed JSON gives a struct of nulls, an absent list a null field."""
+    """Parse a chart body; malformed JSON gives a struct of nulls, an absent list a null field.
+
+    Text behind the object makes the body malformed; the parser alone would stop at the object's end.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, schemas.CHART_BODY)
+    ends = F.rtrim(c, F.lit(" \t\r\n")).endswith("}")
+    return F.from_json(F.when(ends, c).when(c.isNotNull(), F.lit("")), schemas.CHART_BODY)
 
 
 def _pairs_valid(arr: Column) -> Column:
@@ -152,14 +156,13 @@ def resolve_requests(raw: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
     """
     a = landed_attempts(raw, max_attempts).withColumn("_ok", is_success_status("http_status"))
     hit = F.expr(
-        "min_by(named_struct('attempt', attempt, 'http_status', http_status, 'body', body,"
+        "min_by(named_struct('attempt', attempt, 'http_status', http_status,"
         " 'requested_at', requested_at, 'response_id', response_id), attempt) FILTER (WHERE _ok)"
     )
     last = F.max_by(
         F.struct(
             F.col("attempt").alias("attempt"),
             F.col("http_status").alias("http_status"),
-            F.col("error").alias("error"),
             F.col("requested_at").alias("requested_at"),
         ),
         "attempt",
@@ -172,6 +175,9 @@ def resolve_requests(raw: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
         F.min("days").alias("days"),
         hit.alias("_hit"),
         last.alias("_last"),
+        # Aggregates of their own: a query that doesn't use the texts neither reads nor shuffles them.
+        F.expr("min_by(body, attempt) FILTER (WHERE _ok)").alias("_body"),
+        F.max_by("error", "attempt").alias("_error"),
     )
     ok = F.col("_hit").isNotNull()
     return g.select(
@@ -186,11 +192,11 @@ def resolve_requests(raw: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
         F.when(ok, F.col("_hit.http_status")).otherwise(F.col("_last.http_status")).alias("http_status"),
         F.when(ok, F.col("_hit.requested_at")).otherwise(F.col("_last.requested_at")).alias("requested_at"),
         F.col("_hit.response_id").alias("response_id"),
-        F.col("_hit.body").alias("body"),
+        F.col("_body").alias("body"),
         F.when(ok, F.lit(None).cast("string"))
         .otherwise(
             F.coalesce(
-                F.col("_last.error"),
+                F.col("_error"),
                 F.concat(F.lit("HTTP "), F.coalesce(F.col("_last.http_status").cast("string"), F.lit("transport error"))),
             )
         )
@@ -206,7 +212,7 @@ def with_body_checks(requests: DataFrame) -> DataFrame:
     return (
         df.withColumn("well_formed", well)
         .withColumn("has_samples", has)
-        .withColumn("usable", F.col("ok") & F.col("has_samples"))
+        .withColumn("usable", F.col("well_formed") & F.col("has_samples"))
         .withColumn(
             "reason",
             F.when(~F.col("ok"), F.lit("fetch"))
@@ -216,7 +222,7 @@ def with_body_checks(requests: DataFrame) -> DataFrame:
         .withColumn(
             "failure",
             F.when(~F.col("ok"), F.col("error"))
-            .when(~F.col("has_samples") & ~F.col("well_formed"), F.lit("unparseable chart body"))
+            .when(~F.col("well_formed"), F.lit("unparseable chart body"))
             .when(~F.col("has_samples"), F.lit("empty price series")),
         )
         .drop("_j")

@@ -35,19 +35,24 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_dir(spark: SparkSession, fallback_parent: str | None = None) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The checkpoint folder of the session, shared by all its executors.
 
-    Where the session names none (local runs and tests), a fresh folder under
-    ``fallback_parent`` (or the system temp folder) is created and set.
+    A folder set on the Spark context counts first, then ``spark.checkpoint.dir``.
+    Where there is neither, a local session gets a fresh folder under
+    ``fallback_parent`` (or the system temp folder); on a cluster, where a local
+    folder would be lost with its machine, that is an error.
     """
-    current = spark.conf.get(CHECKPOINT_KEY, None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    path = tempfile.mkdtemp(prefix="coinledger-ckpt-", dir=fallback_parent)
-    spark.conf.set(CHECKPOINT_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    context = spark.sparkContext
+    preset = context.getCheckpointDir()
+    if preset:
+        return preset
+    path = spark.conf.get(CHECKPOINT_KEY, None)
+    if not path:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="coinledger-ckpt-", dir=fallback_parent)
+    context.setCheckpointDir(path)
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from coinledger.sources.tables import (
     scan_facts,
     scan_queue,
     scan_universe,
-    spread,
     table_path,
 )
 
@@ -32,6 +31,5 @@ __all__ = [
     "scan_facts",
     "scan_queue",
     "scan_universe",
-    "spread",
     "table_path",
 ]
