@@ -6,7 +6,9 @@ of a candidate (where it lies in which word) decides whether it is skipped, so a
 seed always gives the same segmentation and other seeds give others. Pieces never
 reach across the space before a word; each distinct word is therefore segmented
 once for each of ``VARIANTS`` draws, and a document takes the draw its id hashes
-to. Many words are segmented at once, one merge in each at a time.
+to. Many words are segmented at once, one merge in each at a time; a long run
+without spaces keeps its candidates on a heap instead, so its cost stays nearly
+linear in its length.
 
 Characters unknown to the model, and its own space mark where a text holds it,
 become byte pieces, so every text decodes to itself.
@@ -17,21 +19,24 @@ draw; an empty table gives no rows. Other columns are kept.
 
 from __future__ import annotations
 
+import heapq
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from coinledger.llm.words import mix
+from coinledger.llm.words import mix, mix_one
 
 DROPOUT = 0.1
 VARIANTS = 4
 REMEMBER = 400_000
 GROUP_CHARS = 1 << 20
+LONG_WORD = 100
 _MARK = "▁"
 _NEVER = np.iinfo(np.int64).max
 _RUNS = re.compile(" +[^ ]*")
@@ -78,6 +83,11 @@ class PieceModel:
         key = np.add.reduceat(mix((points << 20 | at).astype(np.uint64)), starts) + np.uint64(seed % (1 << 63))
         skipped = np.uint64(int(dropout * (1 << 53)))
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for w in np.flatnonzero(lengths > LONG_WORD).tolist():
+            left = self._merge_by_heap(symbol[starts[w] : starts[w] + lengths[w]].tolist(), int(key[w]), int(skipped))
+            done.append((np.full(len(left), w), *np.array(left, dtype=np.int64).T))
+        short = lengths[word] <= LONG_WORD
+        word, at, symbol = word[short], at[short], symbol[short]
         while len(symbol):
             pair = np.where((word[1:] == word[:-1]) & (symbol[1:] >= 0) & (symbol[:-1] >= 0), symbol[:-1] << 20 | symbol[1:], -1)
             entry = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
@@ -106,6 +116,42 @@ class PieceModel:
         flat, cuts = symbol.astype("<i4").tobytes(), np.searchsorted(word, np.arange(len(words) + 1)) * 4
         return [flat[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
 
+    @cached_property
+    def _entries(self) -> dict[int, tuple[int, int, int]]:
+        """For each pair its place in the table, its rank and the merged piece."""
+        return dict(zip(self.pairs.tolist(), zip(range(len(self.pairs)), self.ranks.tolist(), self.merged.tolist(), strict=True), strict=True))
+
+    def _merge_by_heap(self, symbols: list[int], key: int, skipped: int) -> list[tuple[int, int]]:
+        """The same merges as in ``segment`` for one word: place and symbol of each piece."""
+        end = len(symbols)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        candidates: list[tuple[int, int, int, int]] = []
+
+        def consider(a: int, b: int) -> None:
+            if a < 0 or b >= end or symbols[a] < 0 or symbols[b] < 0:
+                return
+            pair = symbols[a] << 20 | symbols[b]
+            if pair in self._entries:
+                entry, rank, merged = self._entries[pair]
+                place = (a << 40 | b << 20 | entry) & 0xFFFFFFFFFFFFFFFF
+                if not skipped or mix_one(key ^ mix_one(place)) >> 11 >= skipped:
+                    heapq.heappush(candidates, (rank, a, pair, merged))
+
+        for a in range(end - 1):
+            consider(a, a + 1)
+        gone = [False] * end
+        while candidates:
+            _, a, pair, merged = heapq.heappop(candidates)
+            b = after[a]
+            if gone[a] or b >= end or symbols[a] << 20 | symbols[b] != pair:
+                continue  # one of the two has been merged since
+            symbols[a], gone[b], after[a] = merged, True, after[b]
+            if after[a] < end:
+                before[after[a]] = a
+            consider(before[a], a)
+            consider(a, after[a])
+        return [(a, symbols[a]) for a in range(end) if not gone[a]]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a document's pieces."""
         return b"".join(map(self.text.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]

@@ -43,6 +43,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def mix_one(x: int) -> int:
+    """``mix`` of a single number."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ x >> shift) * factor & 0xFFFFFFFFFFFFFFFF
+    return x ^ x >> 31
+
+
 def text_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """The column as one large-string array, nulls read as empty texts."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -125,6 +125,18 @@ def test_pieces_equal_the_library_without_dropout_and_decode_with_it(spark):
     assert {(r.doc_id, r.text) for r in pieces.decode_documents(encoded, model).collect()} == {(r.doc_id, r.text or "") for r in docs.collect()}
 
 
+def test_long_runs_without_spaces_merge_like_short_ones(monkeypatch):
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
+        own = pieces.PieceModel(f.read())
+    draw = random.Random(4)
+    runs = [" " + "".join(draw.choices("aeinorst漢я☃"[:k], k=draw.randint(101, 300))) for k in (1, 3, 8, 11) for _ in range(5)]
+    for dropout in (0.0, 0.1, 0.5):
+        by_heap = own.segment(runs, 7 << 20, dropout)
+        with monkeypatch.context() as m:
+            m.setattr(pieces, "LONG_WORD", 10**9)
+            assert own.segment(runs, 7 << 20, dropout) == by_heap
+
+
 # --- near duplicates
 
 
