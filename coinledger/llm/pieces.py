@@ -192,9 +192,13 @@ def encode_documents(
     """The documents with ``token_ids`` added (in place of a column of that name)."""
     docs = docs.drop("token_ids")
     id_at, text_at = docs.columns.index(id_col), docs.columns.index(text_col)
+    # A broadcast value lives as long as its worker process: the next task there finds the words already segmented.
+    worker = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(PieceModel(model), seed, dropout)
+        if "encoder" not in worker.value:
+            worker.value["encoder"] = PieceEncoder(PieceModel(model), seed, dropout)
+        encoder = worker.value["encoder"]
         for batch in batches:
             texts = [t or "" for t in batch.column(text_at).to_pylist()]
             draws = [0 if i is None else zlib.crc32(str(i).encode()) for i in batch.column(id_at).to_pylist()]
