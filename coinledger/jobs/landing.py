@@ -10,6 +10,7 @@ from coinledger.operators import facts as fact_ops
 from coinledger.operators import monitoring, responses, series
 from coinledger.operators.queue import span_targets
 from coinledger.plans.daily import coin_labels
+from coinledger.session import materialize
 
 
 def ingest_chart_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +70,9 @@ def aligned_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sort_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each coin's samples numbered in time order."""
-    s = aligned_samples(spark, tables_dir)
-    return series.sort_series(s.select("id", "timestamp_ms")).select("id", "timestamp_ms", "seq")
+    # counted by day and numbered within it: both read the decoded times, not the bodies
+    times = materialize(aligned_samples(spark, tables_dir).select("id", "timestamp_ms"))
+    return series.sort_series(times).select("id", "timestamp_ms", "seq")
 
 
 def attach_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,9 +86,9 @@ def nearest_to_midnight(
     spark: SparkSession, tables_dir: str, start: str = RUN_SPAN[0], end: str = RUN_SPAN[1]
 ) -> DataFrame:
     """For every coin with samples and every day of the span, the sample nearest 00:00 UTC."""
-    s = aligned_samples(spark, tables_dir)
-    targets = span_targets(s.select("id").distinct(), start, end)
-    return series.nearest_to_midnight(s, targets).select(
+    edges = materialize(series.day_edges(aligned_samples(spark, tables_dir)))
+    targets = span_targets(edges.select("id").distinct(), start, end)
+    return series.nearest_edge(edges, targets).select(
         "id", "date", "sample_ms", "distance_ms", "price", "market_cap", "total_volume"
     )
 

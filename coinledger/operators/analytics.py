@@ -1,9 +1,9 @@
 """Analytics over clean daily facts: volatility, momentum, movers, ranks, coverage.
 
 Inputs are clean facts (one row per coin and day, see ``clean_facts``). Per-coin
-windows are bounded by the calendar; per-day rankings are bounded by the
-number of coins, and the top-k ranking is planned with a per-partition group
-limit before its shuffle.
+windows are bounded by the calendar; market-cap ranks are spread over bands of
+caps, and the top-k ranking is planned with a per-partition group limit before
+its shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from coinledger.functions import date_lit, pct_return
 from coinledger.operators.facts import daily_returns
 from coinledger.operators.queue import span_targets
 
+# Bands of market cap for each factor of e.
+CAP_BANDS = 64
+
 
 def _day_window(lo: int, hi: int):
     return Window.partitionBy("id").orderBy(F.unix_date("date")).rangeBetween(lo, hi)
@@ -86,10 +89,24 @@ def top_movers(clean: DataFrame, k: int = 5) -> DataFrame:
 
 
 def market_cap_rank(clean: DataFrame) -> DataFrame:
-    """Per date, ``1 +`` the number of coins with a strictly larger cap (ties share a rank)."""
+    """Per date, ``1 +`` the number of coins with a strictly larger cap (ties share a rank).
+
+    No task ranks all coins of a date: caps are counted in bands of nearly equal
+    size on a log scale, ranked within their band, and moved down by the number
+    of coins in higher bands. Only the short table of bands is ordered per date.
+    """
     c = clean.where(F.col("market_cap").isNotNull()).select("id", "date", "market_cap")
-    w = Window.partitionBy("date").orderBy(F.col("market_cap").desc())
-    return c.withColumn("rank", F.rank().over(w).cast("int"))
+    cap = F.col("market_cap")
+    band = F.when(F.isnan(cap), F.lit(2**63 - 1)).when(cap > 0, F.floor(F.ln(cap) * CAP_BANDS)).otherwise(F.lit(-(2**62)))
+    caps = c.groupBy("date", "market_cap").agg(F.count(F.lit(1)).alias("_n")).withColumn("_band", band)
+    larger = (Window.unboundedPreceding, -1)
+    over_bands = Window.partitionBy("date").orderBy(F.col("_band").desc()).rowsBetween(*larger)
+    in_band = Window.partitionBy("date", "_band").orderBy(cap.desc()).rowsBetween(*larger)
+    bands = caps.groupBy("date", "_band").agg(F.sum("_n").alias("_n"))
+    bands = bands.select("date", "_band", F.coalesce(F.sum("_n").over(over_bands), F.lit(0)).alias("_above"))
+    ranks = caps.withColumn("_within", F.coalesce(F.sum("_n").over(in_band), F.lit(0))).join(bands, ["date", "_band"])
+    ranks = ranks.select("date", "market_cap", (F.col("_above") + F.col("_within") + 1).cast("int").alias("rank"))
+    return c.join(ranks, ["date", "market_cap"]).select("id", "date", "market_cap", "rank")
 
 
 def return_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:

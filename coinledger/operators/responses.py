@@ -106,10 +106,10 @@ def body_points(j: Column) -> Column:
 def with_parsed_body(df: DataFrame, body: str = "body", out: str = "_j") -> DataFrame:
     """Add the parsed body as a column, so every later use shares one parse.
 
-    Accessing fields of an inline ``from_json`` would let the optimizer split it
-    into one parse per field.
+    The parse sits in a generator that makes one row of each row: the optimizer
+    would copy a plain column into every later filter and field access.
     """
-    return df.withColumn(out, parse_chart_body(body))
+    return df.select("*", F.explode(F.array(parse_chart_body(body))).alias(out))
 
 
 def classify_attempt_kind(status: Column, j: Column) -> Column:

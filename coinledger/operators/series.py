@@ -35,11 +35,20 @@ def nearest_to_midnight(
     targets: DataFrame,
     max_distance_ms: int | None = None,
     values: tuple[str, ...] = _VALUES,
+) -> DataFrame:
+    """``nearest_edge`` over samples: one row per ``(id, timestamp_ms)`` with the ``values`` columns."""
+    return nearest_edge(day_edges(samples, values), targets, max_distance_ms, values)
+
+
+def nearest_edge(
+    edges: DataFrame,
+    targets: DataFrame,
+    max_distance_ms: int | None = None,
+    values: tuple[str, ...] = _VALUES,
 ) -> DataFrame:
     """For each target ``(id, date)``, the one sample nearest that date's 00:00 UTC, either side.
 
-    ``samples`` has one row per ``(id, timestamp_ms)`` with ``price, market_cap,
-    total_volume``; ``targets`` has ``id, date`` and any columns to carry along.
+    ``edges`` comes from ``day_edges``; ``targets`` has ``id, date`` and any columns to carry along.
     The earlier sample wins a tie, all ``values`` columns come from the picked
     sample (a null stays null), and distance is unlimited unless ``max_distance_ms`` is
     given. Targets without any sample (or none within the limit) get a null
@@ -51,7 +60,6 @@ def nearest_to_midnight(
     later day. One shuffle, one sort, and no frame that runs to the end of a
     partition.
     """
-    edges = day_edges(samples, values)
     prev_s = F.struct(F.col("last_ms").alias("ms"), *[F.col(f"last_{v}").alias(v) for v in values])
     next_s = F.struct(F.col("first_ms").alias("ms"), *[F.col(f"first_{v}").alias(v) for v in values])
     edge_rows = edges.select("id", "b", F.lit(1).alias("_kind"), prev_s.alias("_prev"), next_s.alias("_next"))
