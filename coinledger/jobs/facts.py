@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coinledger import ml, schemas
 from coinledger.jobs.context import STORED_SPAN, Tables
 from coinledger.operators import analytics, facts
+from coinledger.plans import dashboard
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +107,15 @@ def momentum_sign_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def volatility_clusters(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Coins grouped into volatility regimes by k-means on their rolling-volatility profile."""
     return ml.volatility_clusters(_clean(spark, tables_dir), k)
+
+
+def dashboard_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One daily series per coin from stored facts and backfilled history, with returns and volatility across the seam."""
+    t = Tables(spark, tables_dir)
+    return dashboard.dashboard_feed(t.daily_facts, t.history_facts, t.universe)
+
+
+def momentum_by_market_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether 7-day momentum persists in rising and in falling markets."""
+    t = Tables(spark, tables_dir)
+    return analytics.momentum_by_market_phase(dashboard.daily_series(t.daily_facts, t.history_facts))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinledger.jobs.context import DAILY_NOW, DAILY_RUN_DATE, RETRY_NOW, RETRY_RUN_DATE, RUN_SPAN, Tables
 from coinledger.operators import responses
-from coinledger.plans import daily, grid, retry
+from coinledger.plans import daily, grid, rebuild, retry
 from coinledger.sinks import facts_after_append
 
 
@@ -109,3 +109,14 @@ def ordered_fill_returns(
         "price_change_percentage_30d_in_currency",
     )
 
+
+def daily_updates_span(spark: SparkSession, tables_dir: str, start: str = RUN_SPAN[0], end: str = RUN_SPAN[1]) -> DataFrame:
+    """All fact rows that the daily loads of a span add when run day by day."""
+    t = Tables(spark, tables_dir)
+    return daily.daily_updates(t.universe, t.daily_facts, t.chart_responses, start, end)[0]
+
+
+def rebuild_fact_table(spark: SparkSession, tables_dir: str, start: str = RUN_SPAN[0], end: str = RUN_SPAN[1]) -> DataFrame:
+    """The fact table of a span, rebuilt from landed daily and retry responses alone."""
+    t = Tables(spark, tables_dir)
+    return rebuild.rebuild_facts(t.universe, t.chart_responses, start, end)[0]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from coinledger.functions import date_lit, pct_return
 from coinledger.operators.facts import daily_returns
 from coinledger.operators.queue import span_targets
+from coinledger.session import materialize
 
 # Bands of market cap for each factor of e.
 CAP_BANDS = 64
@@ -80,6 +81,50 @@ def momentum_persistence(clean: DataFrame, horizon: int = 7) -> DataFrame:
     return pairs.groupBy("id").agg(n.alias("n"), _guarded_corr("trailing", "forward", n).alias("corr"))
 
 
+def momentum_by_market_phase(series: DataFrame, horizon: int = 7, phase_days: int = 30) -> DataFrame:
+    """Whether returns over ``horizon`` days persist, apart for days of a rising ('up') and a falling ('down') market.
+
+    ``series`` has one row per ``(id, date)`` with current_price and market_cap.
+    The market is up on a day when the coins that have a cap both then and
+    ``phase_days`` earlier are worth more in total than they were; a day without
+    such coins is left out. Returns per phase, all coins pooled: pairs of a
+    trailing and the following return, coins, their correlation, and the share
+    of pairs with the same sign.
+    """
+
+    def on(column: str, day: int) -> F.Column:
+        return F.max(column).over(_day_window(day, day))
+
+    days = materialize(
+        series.select(
+            "id",
+            "date",
+            "current_price",
+            "market_cap",
+            on("current_price", -horizon).alias("past_price"),
+            on("current_price", horizon).alias("next_price"),
+            on("market_cap", -phase_days).alias("past_cap"),
+        )
+    )
+    both = days.where((F.col("market_cap") > 0) & (F.col("past_cap") > 0))
+    rising = F.sum("market_cap") > F.sum("past_cap")
+    phases = both.groupBy("date").agg(F.when(rising, F.lit("up")).otherwise(F.lit("down")).alias("phase"))
+    pairs = days.select(
+        "id",
+        "date",
+        pct_return("current_price", "past_price").alias("trailing"),
+        pct_return("next_price", "current_price").alias("forward"),
+    ).where(F.col("trailing").isNotNull() & F.col("forward").isNotNull())
+    same = F.signum("trailing") * F.signum("forward") > 0
+    n = F.count("trailing")
+    return pairs.join(phases, "date").groupBy("phase").agg(
+        n.alias("n"),
+        F.count_distinct("id").alias("n_coins"),
+        _guarded_corr("trailing", "forward", n).alias("corr"),
+        F.avg(same.cast("double")).alias("same_sign"),
+    )
+
+
 def top_movers(clean: DataFrame, k: int = 5) -> DataFrame:
     """Per date, the ``k`` coins with the largest ``r1`` (ties by id), numbered ``pos``."""
     r = daily_returns(clean.select("id", "date", "current_price")).where(F.col("r1").isNotNull())

@@ -105,30 +105,23 @@ def gap_items(gaps: DataFrame, labels: DataFrame, now: str | dt.datetime, reason
 
 
 def upsert_queue(queue: DataFrame, items: DataFrame, now: str | dt.datetime) -> DataFrame:
-    """Merge new items into the queue.
+    """Merge new items into the queue; no items leave it unchanged, repeats included.
 
-    Per key that has a new item, keep the whole row with the latest
-    ``last_attempt_utc`` (a null stamp ranks above any value, and the new item
-    wins an exact tie), then fill a null ``first_seen_utc`` with ``now``.
-    Stored rows of other keys stay exactly as they are, repeats included, and
-    no items leaves the queue unchanged.
+    With items the whole queue comes out with one row per key: the row with the
+    latest ``last_attempt_utc`` (a null ranks above any value). On a tie a new
+    item wins, then the later ``first_seen_utc``, nulls last. Every null
+    ``first_seen_utc`` becomes ``now``.
     """
     q = queue.select(*QUEUE_COLUMNS)
-    it = items.select(*QUEUE_COLUMNS)
-    untouched = q.join(it.select("id", "date"), ["id", "date"], "left_anti")
-    contested = q.join(it.select("id", "date").distinct(), ["id", "date"], "left_semi").withColumn("_src", F.lit(0))
-    both = contested.unionByName(it.withColumn("_src", F.lit(1)))
-    order = F.struct(
-        F.col("last_attempt_utc").isNull(),
-        F.col("last_attempt_utc"),
-        F.col("_src"),
-    )
+    if items.isEmpty():
+        return q
+    both = q.withColumn("_new", F.lit(False)).unionByName(items.select(*QUEUE_COLUMNS, F.lit(True).alias("_new")))
     rest = [c for c in QUEUE_COLUMNS if c not in ("id", "date")]
-    merged = both.groupBy("id", "date").agg(F.max_by(F.struct(*rest), order).alias("_w"))
-    merged = merged.select("id", "date", *[F.col(f"_w.{c}").alias(c) for c in rest]).withColumn(
-        "first_seen_utc", F.coalesce(F.col("first_seen_utc"), ts_lit(now))
-    )
-    return untouched.select(*QUEUE_COLUMNS).unionByName(merged.select(*QUEUE_COLUMNS))
+    last, first = F.col("last_attempt_utc"), F.col("first_seen_utc")
+    # the other columns only make the choice between equally good rows a fixed one
+    order = F.struct(last.isNull(), last, "_new", first.isNotNull(), first, *(c for c in rest if not c.endswith("_utc")))
+    merged = both.groupBy("id", "date").agg(F.max_by(F.struct(*rest), order).alias("_w")).select("id", "date", "_w.*")
+    return merged.withColumn("first_seen_utc", F.coalesce("first_seen_utc", ts_lit(now))).select(*QUEUE_COLUMNS)
 
 
 def plan_fetch_windows(pending: DataFrame, today: str | dt.date, buffer: int = 2, cap: int = 90) -> DataFrame:

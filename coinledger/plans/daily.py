@@ -240,7 +240,8 @@ def daily_updates(
         "market_cap",
         "total_volume",
     )
-    base = price_per_day(facts).unionByName(rows.select("id", "date", "current_price"))
+    reach = as_date(start) - dt.timedelta(days=max(schemas.HORIZONS))
+    base = price_per_day(facts.where(F.col("date").between(F.lit(reach), hi))).unionByName(rows.select("id", "date", "current_price"))
     stamp = F.timestamp_seconds(F.unix_date("date").cast("long") * 86400 + F.lit(run_hour_seconds))
     new_facts = project_daily(calendar_returns(rows, base), stamp)
     failed = targets.join(

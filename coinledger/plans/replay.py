@@ -71,7 +71,7 @@ def replay_retry_runs(
 ) -> ReplayResult:
     """The queue and the filled fact rows after every retry run of ``start..end``, in order."""
     runs = materialize(retry_runs(responses, start, end, job))
-    q = queue.select(*QUEUE_COLUMNS).withColumn("attempts", F.coalesce(F.col("attempts"), F.lit(0)).cast("int"))
+    q = queue.select(*QUEUE_COLUMNS)
     keys = stored_keys_of(facts, q)
     pending = order_queue(q.join(keys, ["id", "date"], "left_anti"))
 
@@ -116,7 +116,7 @@ def replay_retry_runs(
         "name",
         "date",
         F.when(hit, F.lit("error")).otherwise(F.col("status")).alias("status"),
-        (F.col("attempts") + F.coalesce(F.col("_n_fail"), F.lit(0))).cast("int").alias("attempts"),
+        F.when(hit, F.coalesce(F.col("attempts"), F.lit(0)) + F.col("_n_fail")).otherwise(F.col("attempts")).cast("int").alias("attempts"),
         F.when(hit, F.coalesce(F.col("_last.failure"), F.lit(""))).otherwise(F.col("last_error")).alias("last_error"),
         "first_seen_utc",
         F.when(hit, F.col("_last.run_time")).otherwise(F.col("last_attempt_utc")).alias("last_attempt_utc"),

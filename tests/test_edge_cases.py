@@ -289,10 +289,29 @@ def test_upsert_replaces_whole_row_and_keeps_null_stamp(spark):
     out = {(r.id): r for r in queue.upsert_queue(stored, items, NOW).collect() if r.id != "c"}
     assert out["a"].attempts == 1 and out["a"].first_seen_utc == dt.datetime(2025, 12, 1, 6)
     assert out["b"].last_error == "kept" and out["b"].first_seen_utc == dt.datetime(2025, 12, 1, 6)
-    assert queue.upsert_queue(stored, items, NOW).where(F.col("id") == "c").count() == 2
+    # with new items repeats of other keys are merged too, without any they stay
+    assert queue.upsert_queue(stored, items, NOW).where(F.col("id") == "c").count() == 1
     assert queue.upsert_queue(stored, items.limit(0), NOW).count() == 4
 
 
+def test_upsert_ties_go_to_new_items_then_to_the_later_first_seen(spark):
+    now, old = dt.datetime(2025, 12, 1, 6, tzinfo=UTC), dt.datetime(2025, 11, 1, tzinfo=UTC)
+    stored = _queue(
+        spark,
+        [
+            ("a", "s", "n", D, "error", 4, "stored", old, now),
+            ("b", "s", "n", D, "error", None, "no first", None, old),
+            ("b", "s", "n", D, "error", None, "early", old - dt.timedelta(days=1), old),
+            ("b", "s", "n", D, "error", None, "late", old, old),
+            ("c", "s", "n", D, "error", 2, "alone", None, old),
+        ],
+    )
+    items = queue.new_items(spark.createDataFrame([("a", "s", "n", "new")], "id string, symbol string, name string, error string"), D, NOW)
+    out = {r.id: (r.last_error, r.attempts) for r in queue.upsert_queue(stored, items, NOW).collect()}
+    assert out == {"a": ("new", 1), "b": ("late", None), "c": ("alone", 2)}
+    assert queue.upsert_queue(stored, items, NOW).where("first_seen_utc is null").count() == 0
+
+
 def test_mark_failures_counts_null_attempts_as_zero(spark):
     q = _queue(spark, [("a", "sa", "A", D, "queued", None, None, None, None), ("b", "sb", "B", D, "queued", 3, "", None, None)])
     f = spark.createDataFrame([("a", "HTTP 429")], "id string, error string")
