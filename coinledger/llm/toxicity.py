@@ -1,36 +1,42 @@
 """Toxicity by the nearest labelled examples: TF-IDF cosine, weighted votes, evidence.
 
-1. A bounded sample of labelled documents tells which words are bound to toxic
-   texts: at least ``LIFT`` times as frequent there, beyond chance.
-2. All documents are counted for the document frequencies of these words.
-3. The examples' TF-IDF vectors over these words form an inverted index in
-   blocks; for each word a block keeps its largest weight. A search visits blocks
-   in the order of the score they could reach at most, and stops where no block
-   can hold a nearer example: the neighbours found are exactly the nearest.
-4. Neighbours vote by distance. Votes become probabilities by a logistic fit on
+1. A bounded sample of labelled documents gives the examples, and tells which
+   words are bound to toxic texts: at least ``LIFT`` times as frequent there,
+   beyond chance. These words weigh ``EXTRA`` times as much as others.
+2. All documents are counted for the document frequencies of all words.
+3. The examples' TF-IDF vectors over all their words form an index: a dense table
+   for the ``COMMON`` most frequent words, whose products are made for many texts
+   at once, and an inverted list for each other word. Every example is scored, so
+   the neighbours found are exactly the nearest.
+4. Words of a text that no example holds cannot bring it nearer to one, but count
+   in its length. Their document frequencies are too many to send to all tasks;
+   they are joined to the few such words of each text.
+5. Neighbours vote by distance. Votes become probabilities by a logistic fit on
    the examples, each scored without itself.
 
-Texts without any of the words get the rate of toxic examples among such
-examples, calibrated likewise.
-
-Defined cases: a null or empty text has no words; ties at the last place all
-vote; without examples of both labels every score is the rate of toxic ones (0
-without labels). Other columns are kept or ignored as stated below.
+Defined cases: a null or empty text has no words, and like one that shares none
+with any example it gets the calibrated rate of toxic examples; ties at the last
+place all vote; without examples of both labels every score is the rate of toxic
+ones (0 without labels). Words that no example holds are counted over the texts
+that are scored. Other columns are kept or ignored as stated below.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coinledger.llm.labelled import labelled_sample
 from coinledger.llm.words import hashed_words
+from coinledger.session import materialize
 
 EXAMPLES = 20_000
 LEAST_DOCUMENTS = 4
@@ -38,34 +44,50 @@ LIFT = 3.0
 SURE = 3.5
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.3
-BLOCK = 512
+EXTRA = 4.0
+COMMON = 512
+GROUP = 64
+TIE = 1e-6
 CALIBRATION = 3_000
 
 
-class Terms(NamedTuple):
-    """Sorted word hashes and a bitmap that rules most other words out."""
+class Counts(NamedTuple):
+    """The distinct words of consecutive texts: those of text ``i`` lie in ``starts[i]:starts[i + 1]``."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    starts: np.ndarray
+
+    def each(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for a, b in zip(self.starts[:-1].tolist(), self.starts[1:].tolist(), strict=True):
+            yield self.words[a:b], self.counts[a:b]
+
+
+def _counted(text: np.ndarray, words: np.ndarray, texts: int) -> Counts:
+    """Count equal words within each text; ``text`` ascends."""
+    order = np.lexsort((words, text))
+    text, words = text[order], words[order]
+    first = np.flatnonzero(np.r_[True, (words[1:] != words[:-1]) | (text[1:] != text[:-1])][: len(words)])
+    return Counts(words[first], np.diff(np.r_[first, len(words)]), np.searchsorted(text[first], np.arange(texts + 1)))
+
 
-    hashes: np.ndarray
-    seen: np.ndarray
+class Terms:
+    """The words of the examples, numbered in the order of their hashes."""
 
-    @classmethod
-    def of(cls, hashes: list[int]) -> Terms:
-        known = np.sort(np.array(hashes, dtype=np.int64).view(np.uint64))
-        seen = np.zeros(1 << 20, dtype=bool)
-        seen[(known >> np.uint64(44)).astype(np.int64)] = True
-        return cls(known, seen)
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = hashes
 
-    def counts(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each text the numbers of the known words in it, and how often each occurs."""
+    def counts(self, column: pa.Array) -> Iterator[tuple[Counts, Counts]]:
+        """For runs of texts the numbers of their known words, and the hashes of the others."""
         for words in hashed_words(column):
-            at = np.flatnonzero(self.seen[(words.hashes >> np.uint64(44)).astype(np.int64)])
-            term = np.minimum(np.searchsorted(self.hashes, words.hashes[at]), max(len(self.hashes) - 1, 0))
-            if len(at):
-                real = self.hashes[term] == words.hashes[at]
-                at, term = at[real], term[real]
-            cuts = np.searchsorted(at, words.starts)
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                yield np.unique(term[a:b], return_counts=True) if b > a else (term[:0], term[:0])
+            texts = len(words.starts) - 1
+            text = np.repeat(np.arange(texts), np.diff(words.starts))
+            term = np.minimum(np.searchsorted(self.hashes, words.hashes), max(len(self.hashes) - 1, 0))
+            known = self.hashes[term] == words.hashes if len(self.hashes) else np.zeros(len(term), dtype=bool)
+            # text and number in one integer sort faster than two columns
+            both, n = np.unique(text[known] << 32 | term[known], return_counts=True)
+            starts = np.searchsorted(both, np.arange(texts + 1) << 32)
+            yield Counts(both & 0xFFFFFFFF, n, starts), _counted(text[~known], words.hashes[~known], texts)
 
 
 def telling_words(sample: DataFrame) -> list[int]:
@@ -105,72 +127,83 @@ def document_frequencies(docs: DataFrame, terms: Terms) -> tuple[np.ndarray, int
         found, rows = np.zeros(len(terms.hashes), dtype=np.int64), 0
         for batch in batches:
             rows += len(batch)
-            for term, _ in terms.counts(batch.column(0)):
-                found[term] += 1
+            for known, _ in terms.counts(batch.column(0)):
+                found += np.bincount(known.words, minlength=len(found))
         some = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, some]), pa.array(np.r_[rows, found[some]])], ["term", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    n = {row.term: row.n for row in counted}
-    return np.array([n.get(t, 0) for t in range(len(terms.hashes))], dtype=np.int64), n.get(-1, 0)
+    counted = docs.select("text").mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    term, n = counted["term"].to_numpy(), counted["n"].to_numpy()
+    frequencies = np.zeros(len(terms.hashes), dtype=np.int64)
+    frequencies[term[term >= 0]] = n[term >= 0]
+    return frequencies, int(n[term < 0].sum())
 
 
 class ExampleIndex:
-    """Block-max inverted index of example vectors. Equal vectors are one entry with several votes."""
+    """Example vectors by word. Equal vectors are one entry with several votes."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], ids: list[int], labels: list[int], n_terms: int):
-        groups: dict[bytes, list] = {}
-        for (term, weight), doc_id, label in zip(vectors, ids, labels, strict=True):
-            entry = groups.setdefault(term.tobytes() + weight.tobytes(), [int(term[np.argmax(weight)]), term, weight, doc_id, 0, 0])
-            entry[3], entry[4], entry[5] = min(entry[3], doc_id), entry[4] + 1, entry[5] + label
-        # alike entries lie in the same blocks, so that most blocks can be ruled out
-        entries = sorted(groups.values(), key=lambda e: (e[0], e[3]))
-        self._numbers = {e[1].tobytes() + e[2].tobytes(): i for i, e in enumerate(entries)}
-        self.ids = np.array([e[3] for e in entries], dtype=np.int64)
-        self.votes = np.array([e[4:6] for e in entries], dtype=np.float64).reshape(-1, 2)
-        self.blocks = -(-len(entries) // BLOCK)
-        entry = np.repeat(np.arange(len(entries)), [len(e[1]) for e in entries])
-        term = np.concatenate([e[1] for e in entries]) if entries else np.zeros(0, np.int64)
-        weight = np.concatenate([e[2] for e in entries]) if entries else np.zeros(0)
-        order = np.lexsort((entry, term))
+        groups: dict[bytes, int] = {}
+        self.entry_of = np.array([groups.setdefault(sha256(t.tobytes() + w.tobytes()).digest(), len(groups)) for t, w in vectors], dtype=np.int64)
+        first = np.unique(self.entry_of, return_index=True)[1]
+        self.ids = np.full(len(first), np.iinfo(np.int64).max)
+        np.minimum.at(self.ids, self.entry_of, np.array(ids, dtype=np.int64))
+        self.votes = np.zeros((len(first), 2))
+        np.add.at(self.votes, self.entry_of, np.c_[np.ones(len(ids)), np.array(labels, dtype=np.float64)])
+        entry = np.repeat(np.arange(len(first), dtype=np.int32), [len(vectors[i][0]) for i in first])
+        term = np.concatenate([vectors[i][0] for i in first]) if len(first) else np.zeros(0, np.int64)
+        weight = np.concatenate([vectors[i][1] for i in first]).astype(np.float32, copy=False) if len(first) else np.zeros(0, np.float32)
+        common = np.argsort(-np.bincount(term, minlength=n_terms), kind="stable")[:COMMON]
+        self.column = np.full(n_terms, -1, dtype=np.int32)
+        self.column[common] = np.arange(len(common))
+        self.table = np.zeros((len(common), len(first)), dtype=np.float32)
+        dense = self.column[term] >= 0
+        self.table[self.column[term[dense]], entry[dense]] = weight[dense]
+        entry, term, weight = entry[~dense], term[~dense], weight[~dense]
+        order = np.argsort(term, kind="stable")
         self.entry, self.weight = entry[order], weight[order]
-        slot = term[order] * self.blocks + self.entry // BLOCK
-        self.starts = np.searchsorted(slot, np.arange(n_terms * self.blocks + 1))
-        self.largest = np.zeros((n_terms, self.blocks))
-        np.maximum.at(self.largest.reshape(-1), slot, self.weight)
-
-    def entry_of(self, term: np.ndarray, weight: np.ndarray) -> int:
-        """The entry of an example's own vector."""
-        return self._numbers[term.tobytes() + weight.tobytes()]
-
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int, without: tuple[int, int] | None = None) -> list[tuple[float, int, float, float]]:
-        """(cosine, entry, votes, toxic votes) of the nearest entries, nearest first, until ``k`` votes are in.
-
-        ``without``: an entry and a label; one vote of that label is left out there.
-        """
-        bounds = weight @ self.largest[term]
-        found: list[tuple[float, int, float, float]] = []
-        floor = 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < floor - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for t, w in zip(term, weight, strict=True):
-                a, b = self.starts[t * self.blocks + block], self.starts[t * self.blocks + block + 1]
-                scores[self.entry[a:b] - block * BLOCK] += w * self.weight[a:b]
-            for at in np.flatnonzero(scores > max(0.0, floor - 1e-12)):
-                entry = int(block) * BLOCK + int(at)
-                n, toxic = self.votes[entry]
-                if without and entry == without[0]:
-                    n, toxic = n - 1, toxic - without[1]
-                if n:
-                    found.append((float(scores[at]), entry, n, toxic))
-            found.sort(key=lambda f: (-f[0], f[1]))
-            enough = np.flatnonzero(np.cumsum([f[2] for f in found]) >= k)
-            if len(enough):
-                floor = found[enough[0]][0]
-                found = [f for f in found if f[0] >= floor - 1e-12]
-        return found
+        self.starts = np.searchsorted(term[order], np.arange(n_terms + 1))
+
+    def products(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        """For each vector its product with every entry."""
+        for at in range(0, len(vectors), GROUP):
+            group = vectors[at : at + GROUP]
+            columns = [self.column[term] for term, _ in group]
+            dense = np.zeros((len(group), len(self.table)), dtype=np.float32)
+            for row, column, (_, weight) in zip(dense, columns, group, strict=True):
+                row[column[column >= 0]] = weight[column >= 0]
+            for scores, column, (term, weight) in zip(dense @ self.table, columns, group, strict=True):
+                starts, ends = self.starts[term], self.starts[term + 1]
+                listed = np.flatnonzero(ends > starts)
+                if len(listed):
+                    spans = [slice(a, b) for a, b in zip(starts[listed].tolist(), ends[listed].tolist(), strict=True)]
+                    added = np.concatenate([self.weight[s] for s in spans]) * np.repeat(weight[listed].astype(np.float32), (ends - starts)[listed])
+                    scores += np.bincount(np.concatenate([self.entry[s] for s in spans]), added, len(scores)).astype(np.float32)
+                yield scores
+
+    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> list[tuple[float, int, float, float]]:
+        """(cosine, entry, votes, toxic votes) of the nearest entries, nearest first, until ``k`` votes are in."""
+        return next(self.nearest_to_each([(term, weight)], k))
+
+    def nearest_to_each(
+        self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int, without: list[tuple[int, int]] | None = None
+    ) -> Iterator[list[tuple[float, int, float, float]]]:
+        """``nearest`` for many vectors. ``without``: for each an entry and a label; one vote of that label is left out there."""
+        for i, scores in enumerate(self.products(vectors)):
+            # one entry more than votes are asked for, as one may be left without any
+            least = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else 0.0
+            at = np.flatnonzero((scores >= least - TIE) & (scores > 0))
+            votes = self.votes[at]
+            if without:
+                votes[at == without[i][0]] -= (1, without[i][1])
+                at, votes = at[votes[:, 0] > 0], votes[votes[:, 0] > 0]
+            order = np.lexsort((at, -scores[at]))
+            at, votes = at[order], votes[order]
+            last = np.searchsorted(np.cumsum(votes[:, 0]), k)
+            if last < len(at):
+                near = scores[at] >= scores[at[last]] - TIE
+                at, votes = at[near], votes[near]
+            yield list(zip(scores[at].tolist(), at.tolist(), *votes.T.tolist(), strict=True))
 
 
 def vote(neighbours: list[tuple[float, int, float, float]], prior: float) -> float:
@@ -194,85 +227,131 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float,
     return float(found[0]), float(found[1])
 
 
+class Judgement(NamedTuple):
+    """Turns votes into probabilities: the rate of toxic examples, and slope and offset of the curve."""
+
+    base: float
+    curve: tuple[float, float] | None
+
+    def __call__(self, near: list[tuple[float, int, float, float]]) -> float:
+        """The probability that a text with these neighbours is toxic."""
+        if not self.curve:
+            return self.base
+        return float(1 / (1 + np.exp(-(self.curve[0] * vote(near, self.base) + self.curve[1]))))
+
+
 class ToxicityModel:
-    """Scores texts by their nearest examples."""
-
-    def __init__(self, terms: Terms, frequencies: np.ndarray, documents: int, examples: list[tuple[int, int, list[int], list[int]]]):
-        self.terms = terms
-        self.rarity = np.log((1 + documents) / (1 + frequencies)) + 1
-        ids, labels = [e[0] for e in examples], np.array([e[1] for e in examples], dtype=np.float64)
-        vectors = [self.vector(np.array(e[2], dtype=np.int64), np.array(e[3], dtype=np.int64)) for e in examples]
-        some = [i for i, v in enumerate(vectors) if len(v[0])]
-        self.index = ExampleIndex([vectors[i] for i in some], [ids[i] for i in some], [int(labels[i]) for i in some], len(terms.hashes))
-        none = np.ones(len(examples), dtype=bool)
-        none[some] = False
-        self.no_words = float(labels[none].mean()) if none.any() else 0.0
-        self.curve = None
-        if some and 0 < labels.sum() < len(labels):
+    """Scores texts by their nearest examples, given as (id, label, terms, counts)."""
+
+    def __init__(self, terms: Terms, telling: np.ndarray, frequencies: np.ndarray, documents: int, examples: list[tuple[int, int, np.ndarray, np.ndarray]]):
+        self.terms, self.documents = terms, documents
+        self.rarity = (np.log((1 + documents) / (1 + frequencies)) + 1) * np.where(telling, EXTRA, 1.0)
+        ids, labels = [e[0] for e in examples], [e[1] for e in examples]
+        base, curve, self.index = float(np.mean(labels)) if examples else 0.0, None, None
+        if 0 < base < 1:
+            vectors = []
+            for _, _, term, count in examples:
+                weight = self.weights(term, count)
+                vectors.append((term, (weight / max(np.sqrt(weight @ weight), 1e-300)).astype(np.float32)))
+            self.index = ExampleIndex(vectors, ids, labels, len(terms.hashes))
             # examples come ordered by a hash of their ids: the first are a sample of all
-            votes = np.full(min(len(examples), CALIBRATION), self.no_words)
-            for i in (i for i in some if i < len(votes)):
-                own = self.index.entry_of(*vectors[i])
-                votes[i] = vote(self.index.nearest(*vectors[i], NEIGHBOURS, (own, int(labels[i]))), self.no_words)
-            self.curve = logistic_fit(votes, labels[: len(votes)])
-        self.base = float(labels.mean()) if len(labels) else 0.0
-
-    def vector(self, term: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weight = (1 + np.log(count)) * self.rarity[term]
-        return term, weight / np.sqrt(weight @ weight) if len(term) else weight
-
-    def score(self, column: pa.Array) -> Iterator[tuple[float, list[tuple[int, float]]]]:
-        """For each text its probability and the examples nearest to it (id, cosine)."""
-        known: dict[bytes, tuple[float, list[tuple[int, float]]]] = {}  # short texts often hold the same few words
-        for term, count in self.terms.counts(column):
-            key = term.tobytes() + count.tobytes()
-            if key not in known:
-                near = self.index.nearest(*self.vector(term, count), NEIGHBOURS) if len(term) else []
-                x = vote(near, self.no_words)
-                p = 1 / (1 + np.exp(-(self.curve[0] * x + self.curve[1]))) if self.curve else self.base
-                known[key] = float(p), [(int(self.index.ids[f[1]]), f[0]) for f in near[:3]]
-            yield known[key]
-
-
-def _hashed_id(example: tuple[int, int, list[int], list[int]]) -> tuple[int, int]:
+            first = vectors[:CALIBRATION]
+            own = list(zip(self.index.entry_of.tolist(), labels, strict=True))
+            votes = [vote(near, base) for near in self.index.nearest_to_each(first, NEIGHBOURS, own)]
+            curve = logistic_fit(np.array(votes), np.array(labels[: len(first)], dtype=np.float64))
+        self.judgement = Judgement(base, curve)
+
+    def weights(self, term: np.ndarray, count: np.ndarray) -> np.ndarray:
+        return (1 + np.log(count)) * self.rarity[term]
+
+    def search(self, column: pa.Array) -> Iterator[tuple[float, list[tuple[float, int, float, float]], np.ndarray, np.ndarray]]:
+        """For each text the squared length of its known part, the nearest examples by their products with it, and its other words with their counts."""
+        if self.index is None:
+            nothing = np.zeros(0, dtype=np.int64)
+            yield from ((0.0, [], nothing, nothing) for _ in range(len(column)))
+            return
+        for known, others in self.terms.counts(column):
+            vectors = [(term, self.weights(term, count)) for term, count in known.each()]
+            lengths = [np.sqrt(weight @ weight) for _, weight in vectors]
+            units = [(term, weight / (length or 1.0)) for (term, weight), length in zip(vectors, lengths, strict=True)]
+            found = self.index.nearest_to_each(units, NEIGHBOURS)
+            for length, near, (other, count) in zip(lengths, found, others.each(), strict=True):
+                yield float(length**2), [(p * length, int(self.index.ids[e]), n, t) for p, e, n, t in near], other.view(np.int64), count
+
+
+def _hashed_id(example: tuple[int, int, np.ndarray, np.ndarray]) -> tuple[int, int]:
     return zlib.crc32(str(example[0]).encode()), example[1]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", examples: int = EXAMPLES) -> ToxicityModel:
     """Fit on up to ``examples`` of the labelled documents; document frequencies come from all of ``docs``."""
     sample = labelled_sample(docs, labels, label, examples)
-    terms = Terms.of(telling_words(sample))
+    telling = np.array(telling_words(sample), dtype=np.int64).view(np.uint64)
 
-    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nothing = Terms(np.zeros(0, dtype=np.uint64))
         for batch in batches:
-            found = list(terms.counts(batch.column(2)))
-            lists = [pa.array([f[i].tolist() for f in found], pa.list_(pa.int64())) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], ["doc_id", "label", "terms", "counts"])
+            found = [text for _, others in nothing.counts(batch.column(2)) for text in others.each()]
+            lists = pa.array([w.view(np.int64) for w, _ in found], pa.list_(pa.int64())), pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], ["doc_id", "label", "words", "counts"])
 
     rows = sample.select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "text")
-    rows = rows.mapInArrow(vectors, "doc_id bigint, label int, terms array<bigint>, counts array<bigint>").collect()
-    return ToxicityModel(terms, *document_frequencies(docs, terms), sorted(((r.doc_id, r.label, r.terms, r.counts) for r in rows), key=_hashed_id))
+    rows = rows.mapInArrow(count, "doc_id bigint, label int, words array<bigint>, counts array<int>").toArrow().combine_chunks()
+    cuts = np.cumsum(pc.list_value_length(rows["words"]).to_numpy())[:-1]
+    words, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("words", "counts"))
+    ids, marks = rows["doc_id"].to_pylist(), rows["label"].to_pylist()
+    terms = Terms(np.unique(words.view(np.uint64)))
+    numbers = np.searchsorted(terms.hashes, words.view(np.uint64)).astype(np.int32)
+    del rows, words  # large, and not needed while the documents are counted
+    found = sorted(zip(ids, marks, np.split(numbers, cuts), np.split(counts, cuts), strict=True), key=_hashed_id) if ids else []
+    return ToxicityModel(terms, np.isin(terms.hashes, telling), *document_frequencies(docs, terms), found)
 
 
-def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """doc_id, score and evidence: the nearest labelled examples with their cosines."""
+def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The first column of ``texts``, score and evidence; the second column holds the texts."""
+    key = texts.schema[0]
+    near_type = pa.list_(pa.struct([("product", pa.float64()), ("doc_id", pa.int64()), ("votes", pa.float64()), ("toxic", pa.float64())]))
+
+    sent = texts.sparkSession.sparkContext.broadcast(model)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            squares, near, others, counts = zip(*sent.value.search(batch.column(1)), strict=True) if len(batch) else ((), (), (), ())
+            near = [[dict(zip(("product", "doc_id", "votes", "toxic"), n, strict=True)) for n in found] for found in near]
+            columns = [pa.array(squares, pa.float64()), pa.array(near, near_type), *(pa.array(c, pa.list_(pa.int64())) for c in (others, counts))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [key.name, "square", "near", "words", "counts"])
+
+    named = f"{key.name} {key.dataType.simpleString()}"
+    near_sql = "array<struct<product: double, doc_id: bigint, votes: double, toxic: double>>"
+    schema = f"{named}, square double, near {near_sql}, words array<bigint>, counts array<bigint>"
+    found = materialize(texts.mapInArrow(search, schema).withColumn("_row", F.monotonically_increasing_id()))
+    others = found.select("_row", F.inline(F.arrays_zip("words", "counts")).alias("word", "count"))
+    frequencies = others.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    rarity = F.log((1 + F.greatest(F.lit(model.documents), "n")) / (1 + F.col("n"))) + 1
+    squares = others.join(frequencies, "word").groupBy("_row").agg(F.sum(F.pow((1 + F.log("count")) * rarity, F.lit(2))).alias("others"))
+    whole = found.join(squares, "_row", "left").select(key.name, F.sqrt(F.col("square") + F.coalesce("others", F.lit(0.0))).alias("length"), "near")
+
+    judgement = model.judgement  # without the index, which need not be sent again
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())]))
         for batch in batches:
-            scores, near = zip(*model.score(batch.column(1)), strict=True) if len(batch) else ((), ())
-            near = [[{"doc_id": d, "cosine": c} for d, c in found] for found in near]
-            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(near, kind)], ["doc_id", "score", "evidence"])
+            near = [[(n["product"] / length, n["doc_id"], n["votes"], n["toxic"]) for n in found]
+                    for length, found in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
+            evidence = [[{"doc_id": n[1], "cosine": n[0]} for n in found[:3]] for found in near]
+            scores = pa.array([judgement(found) for found in near], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores, pa.array(evidence, kind)], [key.name, "score", "evidence"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double, evidence array<struct<doc_id: bigint, cosine: double>>")
+    return whole.mapInArrow(score, f"{named}, score double, evidence array<struct<doc_id: bigint, cosine: double>>")
 
 
-def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
-    """The documents, with all their columns, that score below ``limit``."""
-    text = docs.columns.index("text")
+def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """doc_id, score and evidence: the nearest labelled examples with their cosines."""
+    return _scored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), model)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array([score < limit for score, _ in model.score(batch.column(text))], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The documents, with all their columns, that score below ``limit``."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)  # a score follows from the text alone, and ids may be missing
+    toxic = _scored(docs.select(digest.alias("_digest"), "text"), model).where(F.col("score") >= limit).select("_digest").distinct()
+    return docs.withColumn("_digest", digest).join(toxic, "_digest", "left_anti").select(docs.columns)

@@ -229,6 +229,19 @@ def test_toxicity_finds_marked_texts(spark):
     assert {r.score for r in toxicity.score_documents(docs, unlabelled).collect()} == {0.0}
 
 
+def test_whole_texts_are_compared(spark):
+    docs, labels = labelled(spark, lambda bad, draw: draw.sample(["vile", "nasty", "foul", "rotten"], 2) if bad else [])
+    # made up: a toxic example without any word typical of toxic texts, its copy, and the copy with as many new words
+    rare = " ".join(f"only{i}" for i in range(40))
+    docs = docs.union(spark.createDataFrame([(2000, rare, "s"), (2001, rare, "s"), (2002, rare + " " + rare.replace("only", "new"), "s")], DOCS))
+    model = toxicity.fit_toxicity(docs, labels.union(spark.createDataFrame([(2000, 1)], labels.schema)), "label")
+    scores = {r.doc_id: r for r in toxicity.score_documents(docs, model).collect()}
+    assert scores[2001].score >= 0.5 and scores[2001].evidence[0].doc_id == 2000 and abs(scores[2001].evidence[0].cosine - 1) < 1e-5
+    known, new = np.log(406 / 4) + 1, np.log(406 / 2) + 1  # in three of 405 documents, and in one
+    assert abs(scores[2002].evidence[0].cosine - known / np.hypot(known, new)) < 1e-5
+    assert 2001 not in {r.doc_id for r in toxicity.without_toxic(docs, model).collect()}
+
+
 def test_example_search_is_exact():
     draw = np.random.default_rng(3)
     vectors = []
