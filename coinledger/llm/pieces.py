@@ -1,20 +1,20 @@
 """SentencePiece BPE with seeded merge dropout: varied segmentations that decode without loss.
 
 A word starts as its characters. Of all neighbours that form a known piece, the
-best-scored pair is merged first, until none is left. With dropout, a keyed hash
-of a candidate (where it lies in which word) decides whether it is skipped, so a
-seed always gives the same segmentation and other seeds give others. Pieces never
-reach across the space before a word; each distinct word is therefore segmented
-once for each of ``VARIANTS`` draws, and a document takes the draw its id hashes
-to. Many words are segmented at once, one merge in each at a time; a long run
+best-scored pair is merged first, until none is left. With dropout, a hash of the
+seed, the document, the word's position and the candidate's place in the word
+decides whether a merge is skipped: every occurrence of a word is drawn anew, and a
+seed always gives the same segmentation. Pieces never reach across the space
+before a word, so each distinct word is merged once without dropout, and again
+only where an occurrence skips one of those merges. Many words are segmented at once, one merge in each at a time; a long run
 without spaces keeps its candidates on a heap instead, so its cost stays nearly
 linear in its length.
 
 Characters unknown to the model, and its own space mark where a text holds it,
 become byte pieces, so every text decodes to itself.
 
-Defined cases: a null or empty text has no pieces; a null id takes the first
-draw; an empty table gives no rows. Other columns are kept.
+Defined cases: a null or empty text has no pieces; texts with a null id
+share their draws; an empty table gives no rows. Other columns are kept.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cached_property
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,6 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from coinledger.llm.words import mix, mix_one
 
 DROPOUT = 0.1
-VARIANTS = 4
 REMEMBER = 400_000
 GROUP_CHARS = 1 << 20
 LONG_WORD = 100
@@ -69,8 +69,13 @@ class PieceModel:
         )
         self.pairs, self.ranks, self.merged = (np.array(column, dtype=np.int64) for column in zip(*found, strict=True))
 
-    def segment(self, words: list[str], seed: int, dropout: float) -> list[bytes]:
-        """The pieces of each word as little-endian 32-bit ids."""
+    def segment(self, words: list[str], keys: int | np.ndarray, dropout: float, merges: list[tuple[np.ndarray, np.ndarray]] | None = None) -> list[bytes]:
+        """The pieces of each word as little-endian 32-bit ids.
+
+        ``keys``: what dropout draws by, for each word or for all. ``merges``
+        receives the merges made in words of up to ``LONG_WORD`` characters: word
+        and place.
+        """
         lengths = np.array([len(w) for w in words])
         word = np.repeat(np.arange(len(words)), lengths)
         starts = np.cumsum(lengths) - lengths
@@ -80,7 +85,7 @@ class PieceModel:
         # unknown characters stand as negative numbers until the end
         distinct, which = np.unique(points, return_inverse=True)
         symbol = np.array([self.chars.get(chr(c), -1 - c) for c in distinct.tolist()])[which]
-        key = np.add.reduceat(mix((points << 20 | at).astype(np.uint64)), starts) + np.uint64(seed % (1 << 63))
+        key = np.broadcast_to(np.asarray(keys, dtype=np.uint64), len(words))
         skipped = np.uint64(int(dropout * (1 << 53)))
         done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for w in np.flatnonzero(lengths > LONG_WORD).tolist():
@@ -102,6 +107,8 @@ class PieceModel:
             active = np.repeat(best != _NEVER, np.diff(np.r_[first, len(word)]))
             done.append((word[~active], at[~active], symbol[~active]))
             left = (best[best != _NEVER] & 0xFFFFFFFF).astype(np.int64)
+            if merges is not None:
+                merges.append((word[left], at[left] << 40 | at[left + 1] << 20 | entry[left]))
             symbol = symbol.copy()
             symbol[left] = self.merged[entry[left]]
             active[left + 1] = False
@@ -165,25 +172,54 @@ def split_words(text: str) -> list[str]:
 
 
 class PieceEncoder:
-    """Encodes texts, remembering the words it has seen."""
+    """Encodes texts, remembering how the words it has seen merge without dropout."""
+
+    def __init__(self, model: PieceModel, seed: int = 0, dropout: float = DROPOUT):
+        self.model, self.seed, self.dropout = model, zlib.crc32(str(seed).encode()), dropout
+        self.known: dict[str, tuple[bytes, bytes]] = {}  # the pieces, and hashes of the places merged
 
-    def __init__(self, model: PieceModel, seed: int = 0, dropout: float = DROPOUT, variants: int = VARIANTS):
-        self.model, self.seed, self.dropout = model, seed, dropout
-        self.known: list[dict[str, bytes]] = [{} for _ in range(variants if dropout > 0 else 1)]
+    def _learn(self, words: list[str]) -> None:
+        merges: list[tuple[np.ndarray, np.ndarray]] = []
+        found = self.model.segment([" " + w for w in words], 0, 0.0, merges)
+        word, place = (np.concatenate([np.zeros(0, np.int64), *(m[i] for m in merges)]) for i in (0, 1))
+        order = np.argsort(word, kind="stable")
+        places, cuts = mix(place[order]).tobytes(), np.searchsorted(word[order], np.arange(len(words) + 1)) * 8
+        self.known.update((w, (p, places[a:b])) for w, p, a, b in zip(words, found, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
 
     def __call__(self, texts: list[str], draws: list[int]) -> list[np.ndarray]:
-        """The pieces of each text; ``draws`` tells which of the variants it takes."""
-        words = [split_words(text) for text in texts]
-        draws = [draw % len(self.known) for draw in draws]
-        for draw, known in enumerate(self.known):
-            if len(known) > REMEMBER // len(self.known):
-                known.clear()
-            new = set().union(*(w for w, d in zip(words, draws, strict=True) if d == draw)).difference(known)
-            if new:
-                new = sorted(new)
-                seed = zlib.crc32(f"{self.seed}/{draw}".encode()) << 20
-                known.update(zip(new, self.model.segment([" " + w for w in new], seed, self.dropout), strict=True))
-        return [np.frombuffer(b"".join(map(self.known[d].__getitem__, w)), "<i4") for w, d in zip(words, draws, strict=True)]
+        """The pieces of each text; ``draws`` holds a number of up to 64 bits for each, by which its dropout is drawn."""
+        split = [split_words(text) for text in texts]
+        words = [w for found in split for w in found]
+        if len(self.known) > REMEMBER:
+            self.known.clear()
+        distinct = {w: i for i, w in enumerate(dict.fromkeys(words))}
+        new = sorted(distinct.keys() - self.known.keys())
+        if new:
+            self._learn(new)
+        pieces = [self.known[w][0] for w in words]
+        cuts = np.cumsum([0, *map(len, split)])
+        if self.dropout > 0 and words:
+            position = np.arange(len(words)) - np.repeat(cuts[:-1], np.diff(cuts))
+            documents = mix(mix(np.array(draws, dtype=np.uint64)) + np.uint64(self.seed))
+            keys = mix(np.repeat(documents, np.diff(cuts)) + position.astype(np.uint64))
+            again = self._skipping(np.fromiter(map(distinct.__getitem__, words), np.int64, len(words)), list(distinct), keys)
+            if len(again):
+                made = self.model.segment([" " + words[i] for i in again.tolist()], keys[again], self.dropout)
+                for i, found in zip(again.tolist(), made, strict=True):
+                    pieces[i] = found
+        return [np.frombuffer(b"".join(pieces[a:b]), "<i4") for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+
+    def _skipping(self, which: np.ndarray, distinct: list[str], keys: np.ndarray) -> np.ndarray:
+        """The occurrences whose draw skips a merge of their word; of long words all, as their merges are not kept."""
+        kept = [self.known[w][1] for w in distinct]
+        places, lengths = np.frombuffer(b"".join(kept), np.uint64), np.array([len(k) // 8 for k in kept])
+        n = lengths[which]
+        occurrence = np.repeat(np.arange(len(which)), n)
+        at = np.arange(len(occurrence)) + np.repeat((np.cumsum(lengths) - lengths)[which] - (np.cumsum(n) - n), n)
+        skipped = mix(keys[occurrence] ^ places[at]) >> np.uint64(11) < np.uint64(int(self.dropout * (1 << 53)))
+        again = np.array([len(w) >= LONG_WORD for w in distinct])[which]
+        again[occurrence[skipped]] = True
+        return np.flatnonzero(again)
 
 
 def encode_documents(
@@ -201,7 +237,7 @@ def encode_documents(
         encoder = worker.value["encoder"]
         for batch in batches:
             texts = [t or "" for t in batch.column(text_at).to_pylist()]
-            draws = [0 if i is None else zlib.crc32(str(i).encode()) for i in batch.column(id_at).to_pylist()]
+            draws = [0 if i is None else int.from_bytes(blake2b(str(i).encode(), digest_size=8).digest()) for i in batch.column(id_at).to_pylist()]
             at = 0
             while at < len(texts):
                 end, size = at, 0

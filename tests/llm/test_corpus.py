@@ -125,6 +125,22 @@ def test_pieces_equal_the_library_without_dropout_and_decode_with_it(spark):
     assert {(r.doc_id, r.text) for r in pieces.decode_documents(encoded, model).collect()} == {(r.doc_id, r.text or "") for r in docs.collect()}
 
 
+def test_dropout_draws_every_occurrence_anew():
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
+        own = pieces.PieceModel(f.read())
+    word, long = "internationalisation", "internationalisation" * 6
+    encoder = pieces.PieceEncoder(own, dropout=0.1)
+    found = encoder([" ".join([word] * 300), " ".join([word] * 300), f"{long} {long}"], [1, 2, 3])
+    assert [own.decode(f) for f in found[:2]] == [" ".join([word] * 300)] * 2 and found[0].tolist() != found[1].tolist()
+    starts = np.flatnonzero([own.text[i].startswith(b" ") for i in found[0]])
+    assert len({tuple(part.tolist()) for part in np.split(found[0], starts[1:])}) > 10
+    # what is remembered changes nothing: each occurrence equals its word merged with its own draw
+    keys = np.arange(500, dtype=np.uint64) * np.uint64(977)
+    again = encoder._skipping(np.zeros(500, np.int64), [word], keys)
+    whole, plain = own.segment([" " + word] * 500, keys, 0.1), own.segment([" " + word], 0, 0.0)[0]
+    assert 0 < len(again) < 500 and all(whole[i] == plain for i in set(range(500)) - set(again.tolist()))
+
+
 def test_long_runs_without_spaces_merge_like_short_ones(monkeypatch):
     with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
         own = pieces.PieceModel(f.read())
