@@ -55,7 +55,7 @@ _NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][a-zß-öø-ÿа-яё'’-]+"
 PATTERN = re.compile(
     rf"""
     (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
-    |(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*["']?(?P<secret>[^\s"'<>]{{6,}})
+    |(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*["']?(?P<secret>[^\s"'<>]{{6,}})
     |\b(?P<access>(?:AKIA|ASIA)[A-Z0-9]{{16}}|gh[pousr]_[A-Za-z0-9]{{30,}}|sk-[A-Za-z0-9_-]{{20,}})
     |\b(?P<iban>[A-Z]{{2}}\d\d(?:[ ]?[A-Z0-9]{{4}}){{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?)\b
     |(?<![\w.])(?P<ssn>\d{{3}}-\d\d-\d{{4}})(?![\w-])
@@ -67,7 +67,7 @@ PATTERN = re.compile(
     re.VERBOSE,
 )
 # Texts without any of these hold no entity: a quick test before the pattern above.
-_HINT = rf"@|\d[\d .()-]{{5,}}\d|(?:AKIA|ASIA)[A-Z0-9]|gh[pousr]_|sk-|(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]|(?:{_TITLES})\.? "
+_HINT = rf"@|\d[\d .()-]{{5,}}\d|(?:AKIA|ASIA)[A-Z0-9]|gh[pousr]_|sk-|(?i:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]|(?:{_TITLES})\.? "
 
 Entity = tuple[str, str]
 
@@ -129,8 +129,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
     if kind == "email":  # a reserved domain, so that no real mailbox is named
         return f"{like(value.split('@')[0])}{draw(10**6) if attempt or len(value.split('@')[0]) < 8 else ''}@example.org"
-    if kind == "secret" and re.fullmatch(r"[0-9a-f]+", value):
-        return "".join("0123456789abcdef"[draw(16)] for _ in value)
+    if kind == "secret" and re.fullmatch(r"[0-9A-Fa-f]+", value):
+        digits = "0123456789abcdef" if value == value.lower() else "0123456789ABCDEF" if value == value.upper() else "0123456789abcdefABCDEF"
+        return "".join(digits[draw(len(digits))] for _ in value)
     if kind == "ip":
         return ".".join(str(1 + draw(254)) for _ in range(4))
     if kind == "access":

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -213,6 +214,10 @@ def test_surrogates_keep_form_and_stay_distinct(spark):
     assert made.startswith("Mr. ") and " Mrs. " in made
     surname = made.split(",")[0].split()[-1]
     assert made.count(surname) == 2
+    for secret in ('TOKEN = "9233A8ECD04B"', "Password: hunter2hunter", "API_KEY=77aa88bb99cc"):  # made up for the test
+        (row,) = surrogates.with_surrogates(spark.createDataFrame([(1, f"set {secret} here", "s")], DOCS), b"k").collect()
+        assert re.split("[=:]", secret)[1].strip(' "') not in row.text and row.text.startswith("set " + re.match("[A-Za-z_]+", secret)[0])
+    assert re.fullmatch("[0-9A-F]{12}", surrogates.surrogate(b"k", "secret", "9233A8ECD04B"))
     # 150 first-given names cannot all have a name of their own from the short list: some are drawn again
     names = [w.capitalize() for w in dict.fromkeys(words(8, 170))]
     rows = [(i, f"Mr. {name} Miller called", "s") for i, name in enumerate(names)] + [(None, "Mr. Adam Miller", "s"), (999, None, "s"), (998, "clean text", "s")]
