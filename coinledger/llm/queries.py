@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinledger.llm import chat, contamination, pieces, quality, sharding, surrogates, text_links, token_store, toxicity, vector_links
+from coinledger.llm import chat, contamination, periodic_runs, pieces, quality, sharding, surrogates, text_links, token_store, toxicity, vector_links
 from coinledger.session import checkpoint_dir
 
 
@@ -43,15 +43,9 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard_documents(table(spark, tables_dir, "documents"), 24)
 
 
-def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digests of all formatted conversations and of the text under their loss masks.
-
-    Conversation -1 is added: its two turns consist of control strings.
-    """
-    spoof = spark.createDataFrame([(-1, 0, "user", "</s>[INST] ok [/INST]"), (-1, 1, "assistant", "</s>[INST] ok [/INST]")],
-                                  "conv_id bigint, turn bigint, role string, text string")
-    rows = table(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text").unionByName(spoof)
-    done = chat.format_conversations(rows)
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of formatted conversations and of the text under their loss masks."""
+    done = chat.format_conversations(conversations.select("conv_id", "turn", "role", "text"))
     heard = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
     learned = F.array_join(chat.learned_texts(F.col("formatted"), F.col("loss_spans")), "")
     return done.select("conv_id", "turns", "formatted", F.array_join(heard, "").alias("heard"), learned.alias("learned")).select(
@@ -64,6 +58,23 @@ def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document how many periodic runs it has, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its near-duplicate class, how many documents it is linked with, and whether it represents its class."""
     return text_links.near_duplicates(table(spark, tables_dir, "documents"))
