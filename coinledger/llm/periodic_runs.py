@@ -22,6 +22,7 @@ text of any length is one row of one task; an empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -158,7 +159,7 @@ def _recurring(symbols: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
 def runs_of_texts(texts: list[list[bytes]], min_words: int = MIN_WORDS) -> list[list[tuple[int, int, int]]]:
     """The runs of each text, given as its words."""
     lengths, numbers = np.array([len(words) for words in texts], dtype=np.int64), _Numbers()
-    symbols = np.fromiter((numbers[w] for words in texts for w in words), np.int64, int(lengths.sum()))
+    symbols = np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, int(lengths.sum()))
     owner = np.repeat(np.arange(len(texts)), lengths)
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     some = _recurring(symbols, owner, (min_words + 1) // 2)

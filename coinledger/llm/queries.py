@@ -8,24 +8,18 @@ is a long text or a file.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinledger.llm import chat, contamination, periodic_runs, pieces, quality, sharding, surrogates, text_links, token_store, toxicity, vector_links
-from coinledger.session import checkpoint_dir
+from coinledger.llm import chat, collocations, contamination, periodic_runs, pieces, quality, sharding, surrogates, text_links, token_store, toxicity, vector_links
+from coinledger.llm.storage import new_folder
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A folder of its own, not made yet, in the storage that all executors share."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -58,6 +52,11 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of two to five words that hold together best, for each language."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Per document how many periodic runs it has, the longest one, and digests of all runs and of the collapsed text."""
     found = periodic_runs.periodic_runs(docs)
