@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinledger.llm import chat, collocations, contamination, periodic_runs, pieces, quality, sharding, surrogates, text_links, token_store, toxicity, vector_links
+from coinledger.llm import chat, collocations, contamination, periodic_runs, pieces, quality, repeated_passages, sharding, surrogates, text_links, token_store, toxicity, vector_links
 from coinledger.llm.storage import new_folder
 
 
@@ -57,6 +57,12 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collocations.collocations(table(spark, tables_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how many of its words lie in passages that occur earlier in the corpus, and a digest of the others."""
+    done = repeated_passages.without_repeats(table(spark, tables_dir, "documents"))
+    return done.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def run_digests(docs: DataFrame) -> DataFrame:
     """Per document how many periodic runs it has, the longest one, and digests of all runs and of the collapsed text."""
     found = periodic_runs.periodic_runs(docs)

@@ -93,9 +93,12 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(np.add.reduceat(values, shift) + lengths.astype(np.uint64))
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words in ``data``, and how many words lie before each text offset."""
-    is_word = _WORD[data]
+def word_bounds(data: np.ndarray, offsets: np.ndarray, in_words: np.ndarray = _WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words in ``data``, and how many words lie before each text offset.
+
+    ``in_words`` tells for each byte value whether it belongs to a word.
+    """
+    is_word = in_words[data]
     begins = is_word.copy()
     begins[1:] &= ~is_word[:-1]
     cut = offsets[(offsets > 0) & (offsets < len(data))]
