@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coinledger import ml, schemas
-from coinledger.jobs.context import STORED_SPAN, Tables
+from coinledger import analyst_sql, ml, schemas
+from coinledger.jobs.context import RUN_SPAN, STORED_SPAN, Tables
 from coinledger.operators import analytics, facts
-from coinledger.plans import dashboard
+from coinledger.operators.snapshots import snapshot_diff
+from coinledger.plans import daily, dashboard
 
 
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,9 +40,7 @@ def calendar_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recompute_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean facts with all three returns recomputed from clean prices (repairs stale returns)."""
-    c = _clean(spark, tables_dir).drop(*schemas.RETURN_COLUMNS)
-    out = facts.calendar_returns(c, None)
-    return out.select(*[f.name for f in schemas.DAILY_FACTS.fields])
+    return facts.repaired_facts(Tables(spark, tables_dir).daily_facts)
 
 
 def union_evolving(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,3 +118,17 @@ def momentum_by_market_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether 7-day momentum persists in rising and in falling markets."""
     t = Tables(spark, tables_dir)
     return analytics.momentum_by_market_phase(dashboard.daily_series(t.daily_facts, t.history_facts))
+
+
+def catch_up_preview(spark: SparkSession, tables_dir: str, start: str = RUN_SPAN[0], end: str = RUN_SPAN[1]) -> DataFrame:
+    """Which fact rows loading every missing day and repairing all returns would add or change. Nothing is written."""
+    t = Tables(spark, tables_dir)
+    added = daily.daily_updates(t.universe, t.daily_facts, t.chart_responses, start, end)[0]
+    return snapshot_diff(facts.clean_facts(t.daily_facts), facts.repaired_facts(t.daily_facts.unionByName(added)))
+
+
+def monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin and month: prices, return and deepest fall, answered in SQL over the registered views."""
+    t = Tables(spark, tables_dir)
+    analyst_sql.register_views(spark, t.daily_facts, t.history_facts)
+    return analyst_sql.report(spark, "monthly_performance")

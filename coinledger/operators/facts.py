@@ -101,6 +101,12 @@ def daily_returns(clean: DataFrame) -> DataFrame:
     return calendar_returns(clean, None, (1,), names=("r1",))
 
 
+def repaired_facts(facts: DataFrame) -> DataFrame:
+    """Clean facts with all three returns computed anew from the clean prices."""
+    clean = clean_facts(facts).drop(*schemas.RETURN_COLUMNS)
+    return calendar_returns(clean).select(*[f.name for f in schemas.DAILY_FACTS.fields])
+
+
 def union_evolving(stored: DataFrame, new: DataFrame) -> DataFrame:
     """UNION ALL by column name, null-padding columns absent on either side; stored columns come first."""
     return stored.unionByName(new, allowMissingColumns=True)

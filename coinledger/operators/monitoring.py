@@ -89,3 +89,46 @@ def approx_distinct_coins_per_day(raw: DataFrame, rsd: float = 0.01) -> DataFram
         _in_limit() & is_success_status()
     )
     return ok.groupBy("run_date").agg(F.approx_count_distinct("id", rsd).alias("n_coins"))
+
+
+def failure_bursts(raw: DataFrame, gap_minutes: int = 60) -> DataFrame:
+    """Per coin its bursts of failing attempts, each less than ``gap_minutes`` after the one before.
+
+    Successes neither end a burst nor count in it.
+    """
+    a = distinct_attempts(raw, ["response_id", "request_id", "id", "requested_at", "http_status"]).where(~is_success_status())
+    # attempts of one request at one instant come together first, so long bursts gather few rows
+    limited = F.count(F.when(F.col("http_status") == 429, F.lit(1)))
+    a = a.groupBy("id", "requested_at", "request_id").agg(F.count(F.lit(1)).alias("_n"), limited.alias("_limited"))
+    # sessions that only touch are merged: a microsecond less keeps failures exactly the gap apart in two bursts
+    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
+    burst = a.groupBy("id", F.session_window("requested_at", gap).alias("_burst"))
+    return burst.agg(
+        F.min("requested_at").alias("started_at"),
+        F.max("requested_at").alias("ended_at"),
+        F.sum("_n").alias("attempts"),
+        F.size(F.collect_set("request_id")).cast("long").alias("requests"),
+        F.sum("_limited").alias("rate_limited"),
+    ).drop("_burst")
+
+
+def api_usage_totals(raw: DataFrame) -> DataFrame:
+    """Attempts, requests, successful requests and coins at four levels: coin, day, job and all.
+
+    ``level`` names what a row sums over, so a total is told apart from a null key.
+    One scan and one grouping of attempts by request feed all levels.
+    """
+    a = distinct_attempts(raw, ["response_id", "request_id", "id", "job", "run_date", "attempt", "http_status"])
+    ok = F.coalesce(F.bool_or(_in_limit() & is_success_status()), F.lit(False))
+    requests = a.groupBy("job", "run_date", "id", "request_id").agg(F.count(F.lit(1)).alias("_n"), ok.alias("_ok"))
+    requests = requests.withColumn("coin", F.col("id"))
+    keys = [F.col(c) for c in ("job", "run_date", "id")]
+    totals = requests.groupingSets([keys, keys[:2], keys[:1], []], *keys).agg(
+        F.grouping_id().alias("_level"),
+        F.sum("_n").alias("attempts"),
+        F.count_distinct("request_id").alias("requests"),
+        F.count_distinct(F.when(F.col("_ok"), F.col("request_id"))).alias("ok"),
+        F.count_distinct("coin").alias("coins"),
+    )
+    level = F.when(F.col("_level") == 0, "coin").when(F.col("_level") == 1, "day").when(F.col("_level") == 3, "job").otherwise("all")
+    return totals.select(level.alias("level"), "job", "run_date", "id", "attempts", "requests", "ok", "coins").where("attempts is not null")
