@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from coinledger import schemas
 from coinledger.functions import epoch_ms_to_utc, is_success_status, normalize_id
+from coinledger.session import materialize
 
 MAX_ATTEMPTS = 5
 SERIES_INDEX = {name: i for i, name in enumerate(schemas.SERIES_NAMES)}
@@ -338,6 +339,34 @@ def request_samples(requests: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     )
 
 
+def parse_once(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Outcomes and samples of requests whose bodies are read and parsed a single time.
+
+    Outcomes are the requests with ``usable`` and ``failure`` (see
+    ``with_body_checks``) in place of the body; samples are those of
+    ``request_samples`` for the usable ones. Both read one checkpoint of decoded
+    numbers, so a run with several outputs neither stores bodies nor parses them again.
+    """
+    keep = [c for c in requests.columns if c != "body"]
+    j = F.col("_j")
+    well = F.col("ok") & F.coalesce(body_well_formed(j), F.lit(False))
+    points = F.explode_outer(F.when(well, body_points(j))).alias("p")
+    points = with_parsed_body(requests).select(*keep, well.alias("_well"), points)
+    value = "min_by(p.value, p.pos) FILTER (WHERE p.series_idx = {})"
+    decoded = points.groupBy(*keep, "_well", F.col("p.timestamp_ms").alias("timestamp_ms")).agg(
+        *[F.expr(value.format(i)).alias(c) for i, c in enumerate(("price", "market_cap", "total_volume"))],
+        *[F.coalesce(F.expr(f"bool_or(p.series_idx = {i})"), F.lit(False)).alias(f"_has{i}") for i in range(3)],
+    )
+    sample = F.col("_has0") & F.col("_has1") & F.col("_has2")
+    decoded = materialize(decoded.withColumn("_sample", sample).drop("_has0", "_has1", "_has2"))
+    samples = decoded.where("_sample").select(
+        *keep, "timestamp_ms", epoch_ms_to_utc("timestamp_ms").alias("timestamp_utc"), "price", "market_cap", "total_volume"
+    )
+    outcomes = decoded.groupBy(*keep, "_well").agg(F.bool_or("_sample").alias("usable"))
+    failure = F.when(~F.col("ok"), F.col("error")).when(~F.col("_well"), "unparseable chart body").when(~F.col("usable"), "empty price series")
+    return outcomes.withColumn("failure", failure).drop("_well"), samples
+
+
 def pool_samples(samples: DataFrame) -> DataFrame:
     """One sample per ``(id, timestamp_ms)`` across requests: the latest request's values win.
 

@@ -20,9 +20,8 @@ from coinledger import schemas
 from coinledger.functions import as_date, date_lit, ts_lit
 from coinledger.operators.facts import calendar_returns, price_per_day, project_daily
 from coinledger.operators.queue import new_items, upsert_queue
-from coinledger.operators.responses import latest_request, request_samples, resolve_requests, with_body_checks
+from coinledger.operators.responses import latest_request, parse_once, resolve_requests, with_body_checks
 from coinledger.operators.series import nearest_to_midnight
-from coinledger.session import materialize
 
 FACT_COLUMNS = [f.name for f in schemas.DAILY_FACTS.fields]
 OK_STATES = ("ok", "ok_second_pass", "already_have")
@@ -35,11 +34,10 @@ def coin_labels(universe: DataFrame) -> DataFrame:
 
 
 def daily_requests(responses: DataFrame, run_date: str | dt.date, job: str = "daily") -> DataFrame:
-    """Checked requests of one job and run day, the latest request per coin and pass."""
+    """Requests of one job and run day, the latest one per coin and pass; their bodies are not looked at."""
     d = as_date(run_date)
     raw = responses.where((F.col("job") == job) & (F.col("run_date") == F.lit(d)))
-    checked = with_body_checks(resolve_requests(raw))
-    return latest_request(checked, ["id", "pass_no"])
+    return latest_request(resolve_requests(raw), ["id", "pass_no"])
 
 
 def pass_outcomes(requests: DataFrame, coins: DataFrame | None = None) -> DataFrame:
@@ -146,11 +144,10 @@ def daily_update(
     labels = coin_labels(universe)
     stored_ids = facts.where(F.col("date") == F.lit(d)).select("id").distinct()
     todo = labels.join(stored_ids, "id", "left_anti")
-    # the run day's checked requests feed outcomes, samples and the status log: compute them once
-    reqs = materialize(daily_requests(responses, d, job))
+    reqs, decoded = parse_once(daily_requests(responses, d, job))
     outcomes = pass_outcomes(reqs, todo)
     chosen = outcomes.where(F.col("request_id").isNotNull()).select("request_id")
-    samples = request_samples(reqs.join(chosen, "request_id", "left_semi"))
+    samples = decoded.join(chosen, "request_id", "left_semi")
     targets = todo.join(outcomes.where(F.col("request_id").isNotNull()).select("id"), "id", "left_semi").withColumn(
         "date", date_lit(d)
     )
@@ -179,7 +176,7 @@ def daily_update(
 
 def second_pass_merge(responses: DataFrame, run_date: str | dt.date, job: str = "daily") -> DataFrame:
     """Final outcome per coin with a pass-1 request: ok, ok_second_pass or error_second_pass."""
-    reqs = daily_requests(responses, run_date, job)
+    reqs = with_body_checks(daily_requests(responses, run_date, job))
     return pass_outcomes(reqs).select("id", "outcome")
 
 
@@ -206,7 +203,7 @@ def daily_updates(
     labels = coin_labels(universe)
     lo, hi = date_lit(start), date_lit(end)
     raw = responses.where((F.col("job") == job) & F.col("run_date").between(lo, hi))
-    reqs = materialize(latest_request(with_body_checks(resolve_requests(raw)), ["id", "run_date", "pass_no"]))
+    reqs, decoded = parse_once(latest_request(resolve_requests(raw), ["id", "run_date", "pass_no"]))
     keys = facts.where(F.col("date").between(lo, hi)).select("id", "date").distinct()
     # every coin and day of the span (a generator per coin row), minus stored keys
     todo = labels.select("id", "symbol", "name", F.explode(F.sequence(lo, hi)).alias("date")).join(
@@ -218,7 +215,7 @@ def daily_updates(
         todo.select(F.concat_ws("|", "id", F.col("date").cast("string")).alias("id")),
     )
     chosen = outcomes.where(F.col("request_id").isNotNull())
-    samples = request_samples(reqs.join(chosen.select("request_id"), "request_id", "left_semi"), extra=())
+    samples = decoded.join(chosen.select("request_id"), "request_id", "left_semi")
     s = samples.select(
         F.concat_ws("|", "id", F.col("run_date").cast("string")).alias("id"),
         "timestamp_ms",

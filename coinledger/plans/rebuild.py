@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from coinledger import schemas
 from coinledger.functions import date_lit, nan_to_null, pct_return
 from coinledger.operators.facts import project_daily
-from coinledger.operators.responses import latest_request, request_samples, resolve_requests, with_body_checks
+from coinledger.operators.responses import latest_request, parse_once, resolve_requests
 from coinledger.operators.series import nearest_to_midnight
 from coinledger.plans.daily import coin_labels
 from coinledger.session import materialize
@@ -43,7 +43,7 @@ def rebuild_facts(universe: DataFrame, responses: DataFrame, start: str | dt.dat
     lo, hi = date_lit(start), date_lit(end)
     daily, retry = F.col("job") == "daily", F.col("job") == "retry"
     raw = responses.where((daily & F.col("run_date").between(lo, hi)) | (retry & (F.col("run_date") >= lo)))
-    requests = materialize(with_body_checks(resolve_requests(raw)))
+    requests, decoded = parse_once(resolve_requests(raw))
     request = F.struct("requested_at", "request_id")
     loads = latest_request(requests.where(daily & F.col("pass_no").isin(1, 2)), ["id", "run_date", "pass_no"]).where("usable")
     loads = loads.groupBy("id", F.col("run_date").alias("date")).agg(F.min_by(request, "pass_no").alias("load"))
@@ -57,7 +57,7 @@ def rebuild_facts(universe: DataFrame, responses: DataFrame, start: str | dt.dat
     chosen = materialize(chosen.select("id", "symbol", "name", "date", "request.request_id", F.col("request.requested_at").alias("answered_at")))
 
     filled = chosen.where(F.col("request_id").isNotNull())
-    samples = request_samples(requests.join(filled.select("request_id"), "request_id", "left_semi"))
+    samples = decoded.join(filled.select("request_id"), "request_id", "left_semi")
     picks = nearest_to_midnight(
         samples.select(F.col("request_id").alias("id"), "timestamp_ms", "price", "market_cap", "total_volume"),
         filled.withColumnRenamed("id", "coin").withColumnRenamed("request_id", "id"),

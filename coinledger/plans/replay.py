@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from coinledger.functions import date_lit
 from coinledger.operators.facts import project_daily
 from coinledger.operators.queue import QUEUE_COLUMNS, order_queue
-from coinledger.operators.responses import latest_request, request_samples, resolve_requests, with_body_checks
+from coinledger.operators.responses import latest_request, parse_once, resolve_requests
 from coinledger.operators.series import nearest_to_midnight
 from coinledger.plans.retry import lookback_keys, ordered_fill_returns, stored_keys_of, stored_prices_of
 from coinledger.session import materialize
@@ -43,13 +43,13 @@ class ReplayResult:
 
 
 def retry_runs(responses: DataFrame, start: str | dt.date, end: str | dt.date, job: str = "retry") -> DataFrame:
-    """Per coin and retry run: the run's latest request, checked, with the run's key and time.
+    """Per coin and retry run: the run's latest request, with the run's key and time.
 
     A run is a run day and its half: requests sent before 12:00 UTC belong to
     the morning run, later ones to the evening run.
     """
     raw = responses.where((F.col("job") == job) & F.col("run_date").between(date_lit(start), date_lit(end)))
-    reqs = with_body_checks(resolve_requests(raw))
+    reqs = resolve_requests(raw)
     slot = (F.pmod(F.unix_seconds("requested_at"), F.lit(86400)) >= 12 * 3600).cast("int")
     reqs = reqs.withColumn("slot", slot)
     latest = latest_request(reqs, ["id", "run_date", "slot"])
@@ -70,7 +70,7 @@ def replay_retry_runs(
     job: str = "retry",
 ) -> ReplayResult:
     """The queue and the filled fact rows after every retry run of ``start..end``, in order."""
-    runs = materialize(retry_runs(responses, start, end, job))
+    runs, decoded = parse_once(retry_runs(responses, start, end, job))
     q = queue.select(*QUEUE_COLUMNS)
     keys = stored_keys_of(facts, q)
     pending = order_queue(q.join(keys, ["id", "date"], "left_anti"))
@@ -91,7 +91,7 @@ def replay_retry_runs(
 
     # fills: every pending item of a coin with a usable run, from that run's body
     chosen = first_ok.select("id", F.col("_ok.request_id").alias("request_id"), F.col("_ok.run_time").alias("_now"))
-    samples = request_samples(runs.join(chosen.select("request_id"), "request_id", "left_semi"))
+    samples = decoded.join(chosen.select("request_id"), "request_id", "left_semi")
     tgt = pending.groupBy("id", "date").agg(F.min_by(F.struct("seq", "symbol", "name"), "seq").alias("_t"))
     targets = tgt.select(
         "id", "date", F.col("_t.seq").alias("seq"), F.col("_t.symbol").alias("symbol"), F.col("_t.name").alias("name")
