@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coinledger.jobs.context import DAILY_NOW, DAILY_RUN_DATE, RETRY_NOW, RETRY_RUN_DATE, RUN_SPAN, Tables
 from coinledger.operators import responses
-from coinledger.plans import daily, grid, rebuild, retry
+from coinledger.plans import daily, grid, operating_day, rebuild, retry
 from coinledger.sinks import facts_after_append
 
 
@@ -120,3 +120,11 @@ def rebuild_fact_table(spark: SparkSession, tables_dir: str, start: str = RUN_SP
     """The fact table of a span, rebuilt from landed daily and retry responses alone."""
     t = Tables(spark, tables_dir)
     return rebuild.rebuild_facts(t.universe, t.chart_responses, start, end)[0]
+
+
+def daily_then_retry(
+    spark: SparkSession, tables_dir: str, run_date: str = RETRY_RUN_DATE, load_at: str = "2026-01-25T06:00:00Z", retry_at: str = RETRY_NOW
+) -> DataFrame:
+    """All fact rows that one operating day adds: the daily load's, then those of the retry run on what it left."""
+    t = Tables(spark, tables_dir)
+    return operating_day.daily_then_retry(t.universe, t.daily_facts, t.retry_queue, t.chart_responses, run_date, load_at, retry_at)[0]
