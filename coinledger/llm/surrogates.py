@@ -79,11 +79,18 @@ def _script(word: str) -> str:
 def entities(text: str) -> Iterator[tuple[int, int, str]]:
     """Start, end and kind of each entity. A name's words are entities of their own, so parts of it stay recognisable."""
     surnames: dict[str, str] = {}
-    spans = []
-    for found in PATTERN.finditer(text):
-        kind = found.lastgroup
-        if kind != "name":
+    spans, place = [], 0
+    while found := PATTERN.search(text, place):
+        kind, place = found.lastgroup, found.end()
+        if kind == "card":
+            # other numbers may stand beside a card's, and most long numbers are no cards at all
+            start, ends = found.start(), [m.end() for m in re.finditer(r"\d+", found[0])]
+            valid = [end for end in ends if _valid_card(found[0][:end])]
+            place = start + (valid[-1] if valid else ends[0])
+            spans += [(start, place, kind)] if valid else []
+        elif kind != "name":
             spans.append((*found.span(kind), kind))
+        if kind != "name":
             continue
         gender = "male" if found["title"] in MALE_TITLES else "female"
         at = found.start("name")
@@ -103,9 +110,11 @@ def entities(text: str) -> Iterator[tuple[int, int, str]]:
     yield from sorted(spans)
 
 
-def _valid_card(digits: str) -> bool:
-    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
-    return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+def _valid_card(text: str) -> bool:
+    """Whether a text holds the 13 to 19 digits of a card number, the last of which checks the others."""
+    digits = [int(d) for d in text if d.isdecimal()]
+    doubled = [d * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return 13 <= len(digits) <= 19 and sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
 def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
@@ -141,10 +150,12 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         return country + like(value[len(country) :])
     if kind == "card":
         made = value[0] + like(value[1:])
-        valid = _valid_card(re.sub(r"\D", "", value))
-        return next(m for d in "0123456789" if _valid_card(re.sub(r"\D", "", m := made[:-1] + d)) == valid)
+        return next(m for d in "0123456789" if _valid_card(m := made[:-1] + d))
     if kind == "iban":
-        return value[:2] + like(value[2:])
+        rest = like(value[4:])
+        # letters count as 10 to 35, and the whole number leaves 1 when divided by 97
+        number = "".join(str(int(c, 36)) for c in f"{rest}{value[:2]}00" if c != " ")
+        return f"{value[:2]}{98 - int(number) % 97:02}{rest}"
     part, _, gender = kind.partition("/")
     if part == "given":
         names = GIVEN_NAMES[_script(value), gender]

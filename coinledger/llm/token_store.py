@@ -44,19 +44,20 @@ class TextEncoder:
 
     Byte-level tokenizers never merge across the space before a word, so each
     distinct word is encoded once and remembered (at most ``remember`` words).
-    Texts with unusual white space, and other tokenizers, are encoded whole.
+    Texts with unusual white space or with added tokens such as ``<|endoftext|>``,
+    and those of other tokenizers, are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str, remember: int = 500_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         spec = json.loads(tokenizer_json)
         before = spec.get("pre_tokenizer") or {}
         self._by_word = before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and not spec.get("normalizer")
+        self._added = [token["content"] for token in spec.get("added_tokens") or ()]
         self._words = _Remembered(self._word, remember)
         self._marks = _Remembered(self._whole, remember)
 
@@ -75,7 +76,7 @@ class TextEncoder:
 
     def __call__(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian integers of ``dtype``."""
-        if not self._by_word or _INNER_SPACE.search(text):
+        if not self._by_word or _INNER_SPACE.search(text) or any(token in text for token in self._added):
             return self._whole(text)
         first, *rest = text.split(" ")
         return self._whole(first) + b"".join(map(self._words.__getitem__, rest))

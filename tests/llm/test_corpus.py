@@ -48,6 +48,7 @@ def test_token_store_equals_the_tokenizer(spark, tmp_path):
     with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as f:
         spec = f.read()
     docs, path = odd_documents(spark), str(tmp_path / "store")
+    docs = docs.union(spark.createDataFrame([(7, "one text<|endoftext|> and another", "c")], DOCS))
     token_store.write_token_store(docs, path, spec)
     library, start = Tokenizer.from_str(spec), 0
     got = token_store.read_documents(spark, path).orderBy(F.col("doc_id").asc_nulls_first()).collect()
@@ -218,6 +219,13 @@ def test_surrogates_keep_form_and_stay_distinct(spark):
         (row,) = surrogates.with_surrogates(spark.createDataFrame([(1, f"set {secret} here", "s")], DOCS), b"k").collect()
         assert re.split("[=:]", secret)[1].strip(' "') not in row.text and row.text.startswith("set " + re.match("[A-Za-z_]+", secret)[0])
     assert re.fullmatch("[0-9A-F]{12}", surrogates.surrogate(b"k", "secret", "9233A8ECD04B"))
+    # an order number, the number of a book and a card between other numbers: made up for the test
+    plain = "Order 1234567890123 shipped, ISBN 978-0-306-40615-8"
+    assert surrogates.replace_entities(plain, b"k", {}) == plain
+    between = surrogates.replace_entities("12 4111111111111111 27.65.93.188", b"k", {}).split()
+    assert between[0] == "12" and between[1] != "4111111111111111" and between[2] != "27.65.93.188"
+    iban = surrogates.surrogate(b"k", "iban", "DE89 3704 0044 0532 0130 00").replace(" ", "")
+    assert iban[:2] == "DE" and int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
     # 150 first-given names cannot all have a name of their own from the short list: some are drawn again
     names = [w.capitalize() for w in dict.fromkeys(words(8, 170))]
     rows = [(i, f"Mr. {name} Miller called", "s") for i, name in enumerate(names)] + [(None, "Mr. Adam Miller", "s"), (999, None, "s"), (998, "clean text", "s")]
