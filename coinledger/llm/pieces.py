@@ -34,8 +34,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from coinledger.llm.words import mix, mix_one
 
 DROPOUT = 0.1
-REMEMBER = 400_000
-GROUP_CHARS = 1 << 20
+REMEMBER = 150_000
+GROUP_CHARS = 1 << 18
 LONG_WORD = 100
 _MARK = "▁"
 _NEVER = np.iinfo(np.int64).max
