@@ -25,6 +25,7 @@ gives no rows. Other columns are ignored.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,16 @@ _IN_WORDS[[9, 10, 11, 12, 13, 32]] = False
 _FIRST = np.iinfo(np.int64).min
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then all second ones, and so on: the upper ones are alike and pack well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, dtype: type) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    return np.frombuffer(data, np.uint8).reshape(width, -1).T.copy().view(dtype).ravel()
+
+
 def text_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
     """Texts in id order within blocks of about ``block_bytes``: their ids, sizes and packed bytes."""
 
@@ -101,8 +112,8 @@ class _Block:
         return np.r_[np.searchsorted(self.hashes, firsts), len(self.hashes)]
 
     def words(self, start: int, end: int) -> bytes:
-        """The words from ``start`` to ``end``, parted by single spaces."""
-        return b" ".join(self.data[self.starts[start] : self.ends[end - 1]].split())
+        """The words from ``start`` to ``end``, parted by single spaces and packed."""
+        return zlib.compress(b" ".join(self.data[self.starts[start] : self.ends[end - 1]].split()), 1)
 
 
 def _window_hashes(blocks: DataFrame, window: int, ranges: int) -> DataFrame:
@@ -112,9 +123,7 @@ def _window_hashes(blocks: DataFrame, window: int, ranges: int) -> DataFrame:
                 block = _Block(row, window)
                 bounds, owners = block.range_bounds(ranges), block.owners()
                 held = np.flatnonzero(np.diff(bounds)).tolist()
-                hashes = [block.hashes[bounds[r] : bounds[r + 1]].tobytes() for r in held]
-                # lowest bytes first, then all second ones, and so on: the upper ones are alike and pack well
-                ids = [owners[bounds[r] : bounds[r + 1]].view(np.uint8).reshape(-1, 8).T.tobytes() for r in held]
+                hashes, ids = ([_planes(values[bounds[r] : bounds[r + 1]]) for r in held] for values in (block.hashes, owners))
                 columns = [pa.array(held, pa.int64()), pa.array([block.number] * len(held), pa.int64()), pa.array(hashes, pa.binary()), pa.array(ids, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["range", "block", "hashes", "owners"])
 
@@ -122,12 +131,12 @@ def _window_hashes(blocks: DataFrame, window: int, ranges: int) -> DataFrame:
 
 
 def _first_places(group: pa.Table) -> pa.Table:
-    """For each block its entries in this range that other blocks hold too, and the block that has each first."""
+    """For each block, which of its entries in this range other blocks hold too (a bit each), and which of ``others`` has each first."""
     group = group.sort_by("block")
     blocks = group.column("block").to_numpy()
-    hashes = [np.frombuffer(h, np.uint64) for h in group.column("hashes").to_pylist()]
+    hashes = [_from_planes(h, np.uint64) for h in group.column("hashes").to_pylist()]
     sizes = np.array([len(h) for h in hashes])
-    owners = np.concatenate([np.frombuffer(o, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel() for o in group.column("owners").to_pylist()])
+    owners = np.concatenate([_from_planes(o, np.int64) for o in group.column("owners").to_pylist()])
     every = np.concatenate(hashes)
     order = np.argsort(every, kind="stable")
     begins = np.flatnonzero(np.r_[True, every[order[1:]] != every[order[:-1]]])
@@ -143,11 +152,15 @@ def _first_places(group: pa.Table) -> pa.Table:
     by_block = np.lexsort((entry, block_at))
     block_at, entry, first = block_at[by_block], entry[by_block], first[by_block]
     held, cuts = np.unique(block_at, return_index=True)
-    cuts = np.r_[cuts, len(entry)]
-    entries = [entry[a:b].astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    firsts = [blocks[first[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-    ranges = pa.array([group.column("range")[0].as_py()] * len(held), pa.int64())
-    return pa.table([pa.array(blocks[held]), ranges, pa.array(entries, pa.binary()), pa.array(firsts, pa.binary())], ["block", "range", "entries", "firsts"])
+    rows = []
+    for at, a, b in zip(held.tolist(), cuts, np.r_[cuts[1:], len(entry)], strict=True):
+        shared = np.zeros(sizes[at], dtype=np.uint8)
+        shared[entry[a:b]] = 1
+        others, which = np.unique(first[a:b], return_inverse=True)
+        rows.append((blocks[at], group.column("range")[0].as_py(), np.packbits(shared).tobytes(), blocks[others], _planes(which.astype(np.uint32))))
+    columns = list(zip(*rows, strict=True)) or [[]] * 5
+    types = pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary()
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["block", "range", "shared", "others", "first"])
 
 
 def _stretches(at: np.ndarray, key: np.ndarray, window: int) -> Iterator[tuple[int, int, int]]:
@@ -166,8 +179,9 @@ def _passages(blocks: DataFrame, places: DataFrame, window: int, ranges: int) ->
         if len(own):
             block = _Block(own.to_pylist()[0], window)
             bounds, first = block.range_bounds(ranges), np.full(len(block.hashes), -1, dtype=np.int64)
-            for r, entries, firsts in zip(*(told.column(c).to_pylist() for c in ("range", "entries", "firsts")), strict=True):
-                first[bounds[r] + np.frombuffer(entries, np.uint32)] = np.frombuffer(firsts, np.int64)
+            for r, shared, others, which in zip(*(told.column(c).to_pylist() for c in ("range", "shared", "others", "first")), strict=True):
+                entries = np.flatnonzero(np.unpackbits(np.frombuffer(shared, np.uint8)))
+                first[bounds[r] + entries] = np.array(others)[_from_planes(which, np.uint32)]
             again = block.first[block.which] != np.arange(len(block.windows))  # repeated in this very block
             first[np.unique(block.which[again & (first[block.which] < 0)])] = block.number
             first = first[block.which]
@@ -189,8 +203,8 @@ def _known(passages: DataFrame, window: int) -> DataFrame:
     """Per distinct stretch the spans that the automaton of its first block knows."""
 
     def match(sources: pa.Table, stretches: pa.Table) -> pa.Table:
-        automaton = SuffixAutomaton(words.split(b" ") for words in sources.column("words").to_pylist()) if len(stretches) else None
-        spans = [[{"start": a, "end": b} for a, b in automaton.known_spans(words.split(b" "), window)] for words in stretches.column("words").to_pylist()]
+        automaton = SuffixAutomaton(zlib.decompress(words).split(b" ") for words in sources.column("words").to_pylist()) if len(stretches) else None
+        spans = [[{"start": a, "end": b} for a, b in automaton.known_spans(zlib.decompress(words).split(b" "), window)] for words in stretches.column("words").to_pylist()]
         spans = pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
         return pa.table([stretches.column("first"), stretches.column("digest"), spans], ["first", "digest", "spans"])
 
@@ -234,7 +248,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id
     size = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     ranges = 1 << (size // 6 // RANGE_WINDOWS).bit_length()
     hashes = _window_hashes(blocks, window, ranges)
-    places = hashes.groupBy("range").applyInArrow(_first_places, "block bigint, range bigint, entries binary, firsts binary")
+    places = hashes.groupBy("range").applyInArrow(_first_places, "block bigint, range bigint, shared binary, others array<bigint>, first binary")
     passages = _passages(blocks, places, window, ranges).withColumn("digest", F.sha2("words", 256))
     passages = stored(passages, "passages")
     known = passages.where("block is not null").select("first", "digest", "block", "at").join(_known(passages, window), ["first", "digest"])
