@@ -4,8 +4,8 @@ Texts become blocks of word numbers. A frequent phrase of ``k + 1`` words is a p
 of frequent phrases of ``k`` words that overlap in all but one word, so every
 length is counted in the same way, as pairs of numbers packed into one key:
 
-1. each block counts its pairs in counting quotient filters, one for each range of
-   permuted keys;
+1. each block counts its words, then its pairs; pairs in counting quotient filters,
+   one for each range of permuted keys;
 2. the filters of a range meet in one task, which merges them, keeps the pairs that
    occur at least ``least`` times, numbers them, and tells every block which of its
    entries these are;
@@ -24,10 +24,12 @@ one length raise an error: ask for a larger ``least``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,10 @@ LONGEST = 5
 TOP = 2000
 BLOCK_BYTES = 1 << 23
 RANGE_SYMBOLS = 1 << 21
-WORD_BUCKETS = 1024
+RANGE_WORDS = 1 << 20
+
+# of a block: a range of keys, and its entries in it that are frequent, with their numbers
+Answers = Iterable[tuple[int, np.ndarray, np.ndarray]]
 
 _STOPS = b".,;:!?\n\v\f\r"
 _TO_STOP = bytes.maketrans(_STOPS, b"." * len(_STOPS))
@@ -149,51 +154,89 @@ def _frequent(counted: DataFrame, bits: int, ranges: int, least: int) -> DataFra
     return counted.groupBy("range").applyInArrow(merged, schema)
 
 
-def _renumbered(blocks: DataFrame, frequent: DataFrame, bits: int, ranges: int) -> DataFrame:
-    """Blocks whose symbols are the frequent pairs that start at each place."""
+def _renumbered(blocks: DataFrame, frequent: DataFrame, number: Callable[[np.ndarray, Answers], np.ndarray]) -> DataFrame:
+    """The symbols of each block replaced by what ``number`` makes of them and the frequent entries of the block."""
 
-    def number(block: pa.Table, answers: pa.Table) -> pa.Table:
-        names = ["block", "symbols"]
-        if not len(block) or not len(answers):
-            return pa.table([pa.array([], pa.int64()), pa.array([], pa.binary())], names)
-        symbols = np.frombuffer(block.column("symbols")[0].as_py(), np.uint32)
-        at, keys = _pairs(symbols, bits)
-        places, which = np.unique(keys, return_inverse=True)
-        bounds, ids = _range_bounds(places, ranges, bits), np.zeros(len(places), dtype=np.uint32)
-        for r, entry, id_ in zip(answers.column("range").to_pylist(), answers.column("entry"), answers.column("id"), strict=True):
-            ids[bounds[r] + entry.values.to_numpy()] = id_.values.to_numpy()
-        longer = np.zeros(len(symbols), dtype=np.uint32)
-        longer[at] = ids[which]
-        return pa.table([pa.array([block.column("block")[0].as_py()]), pa.array([_without_gaps(longer).tobytes()], pa.binary())], names)
+    def replace(block: pa.Table, answers: pa.Table) -> pa.Table:
+        done = []
+        if len(block) and len(answers):
+            told = zip(answers.column("range").to_pylist(), *([a.values.to_numpy() for a in answers.column(c)] for c in ("entry", "id")), strict=True)
+            symbols = number(np.frombuffer(block.column("symbols")[0].as_py(), np.uint32), told)
+            done = [(block.column("block")[0].as_py(), _without_gaps(symbols).tobytes())]
+        return pa.table([pa.array([row[c] for row in done], t) for c, t in enumerate((pa.int64(), pa.binary()))], ["block", "symbols"])
 
     answers = frequent.where("block is not null").select("block", "range", "entry", "id")
-    return blocks.select("block", "symbols").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(number, "block bigint, symbols binary")
+    return blocks.select("block", "symbols").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(replace, "block bigint, symbols binary")
 
 
-def _frequent_words(blocks: DataFrame, least: int) -> DataFrame:
-    """Frequent words, numbered: the rank in a bucket and the bucket make a number, so no task sorts all words."""
-    words = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy("lang", F.col("w.words").alias("phrase"))
-    often = words.agg(F.sum("w.counts").alias("count")).where(F.col("count") >= least)
-    often = often.withColumn("bucket", F.pmod(F.xxhash64("lang", "phrase"), F.lit(WORD_BUCKETS)))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("lang", "phrase")).cast("long")
-    ends = F.array("count")
-    return often.select((rank * WORD_BUCKETS + F.col("bucket")).alias("id"), "lang", "phrase", "count", ends.alias("starts"), ends.alias("ends"))
+def _frequent_words(blocks: DataFrame, ranges: int, least: int) -> DataFrame:
+    """Frequent words with their language and count (``block`` is null), and for each block which of its words they are."""
+    lists, texts = pa.list_(pa.int64()), pa.list_(pa.string())
+    names = ["block", "range", "entry", "id", "lang", "phrase", "count"]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, lang, words, counts in zip(*(batch.column(c) for c in range(4)), strict=True):
+                words, counts = words.values, counts.values.to_numpy()
+                which = np.array([crc32(w) % ranges for w in words.cast(pa.binary()).to_pylist()], dtype=np.int64)
+                order = np.argsort(which, kind="stable")
+                held, cuts = np.unique(which[order], return_index=True)
+                parts = np.split(order, cuts[1:])
+                columns = [held, [block.as_py()] * len(held), [lang.as_py()] * len(held), [words.take(pa.array(p)) for p in parts], [counts[p] for p in parts], parts]
+                types = pa.int64(), pa.int64(), pa.string(), texts, lists, lists
+                if len(held):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["range", "block", "lang", "words", "counts", "at"])
+
+    def merged(group: pa.Table) -> pa.Table:
+        sizes = pc.list_value_length(group.column("words")).to_numpy()
+        langs = group.column("lang").take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+        # a word holds no space, so the first one parts it from its language
+        keys = pc.binary_join_element_wise(pc.list_flatten(group.column("words")), langs, " ").combine_chunks().dictionary_encode()
+        which, counts = keys.indices.to_numpy(), np.zeros(len(keys.dictionary), dtype=np.int64)
+        np.add.at(counts, which, pc.list_flatten(group.column("counts")).to_numpy())
+        often, key_range = counts >= least, group.column("range")[0].as_py()
+        ids = np.where(often, np.cumsum(often) * ranges + key_range, 0)
+        phrases = [key.split(" ", 1) for key in keys.dictionary.filter(pa.array(often)).to_pylist()]
+        rows = [(None, key_range, None, ids[often], [p[1] for p in phrases], [p[0] for p in phrases], counts[often])] if phrases else []
+        ends = np.cumsum(sizes)
+        for block, at, end in zip(group.column("block").to_pylist(), group.column("at"), ends, strict=True):
+            own = ids[which[end - len(at) : end]]
+            if own.any():
+                rows.append((block, key_range, at.values.to_numpy()[own != 0], own[own != 0], None, None, None))
+        types = pa.int64(), pa.int64(), lists, lists, texts, texts, lists
+        return pa.table([pa.array([row[c] for row in rows], t) for c, t in enumerate(types)], names)
+
+    dealt = blocks.select("block", "lang", "words", "counts").mapInArrow(deal, "range bigint, block bigint, lang string, words array<string>, counts array<bigint>, at array<bigint>")
+    schema = "block bigint, range bigint, entry array<bigint>, id array<bigint>, lang array<string>, phrase array<string>, count array<bigint>"
+    return dealt.groupBy("range").applyInArrow(merged, schema)
 
 
-def _as_frequent_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
+def _as_frequent_words(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
     """Blocks whose symbols are the numbers of frequent words."""
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                symbols = np.frombuffer(row["symbols"], np.uint32)
-                ids = np.zeros(int(symbols.max(initial=0)) + 1, dtype=np.uint32)
-                ids[[w["at"] + 1 for w in row["known"]]] = [w["id"] for w in row["known"]]
-                yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([_without_gaps(ids[symbols]).tobytes()], pa.binary())], ["block", "symbols"])
+    def number(symbols: np.ndarray, answers: Answers) -> np.ndarray:
+        ids = np.zeros(int(symbols.max(initial=0)) + 1, dtype=np.uint32)
+        for _, entry, id_ in answers:
+            ids[entry + 1] = id_
+        return ids[symbols]
+
+    return _renumbered(blocks, frequent, number)
+
+
+def _as_frequent_pairs(blocks: DataFrame, frequent: DataFrame, bits: int, ranges: int) -> DataFrame:
+    """Blocks whose symbols are the numbers of the frequent pairs that start at each place."""
+
+    def number(symbols: np.ndarray, answers: Answers) -> np.ndarray:
+        at, keys = _pairs(symbols, bits)
+        places, which = np.unique(keys, return_inverse=True)
+        bounds, ids = _range_bounds(places, ranges, bits), np.zeros(len(places), dtype=np.uint32)
+        for r, entry, id_ in answers:
+            ids[bounds[r] + entry] = id_
+        longer = np.zeros(len(symbols), dtype=np.uint32)
+        longer[at] = ids[which]
+        return longer
 
-    held = blocks.select("block", "lang", F.posexplode("words").alias("at", "phrase")).join(words.select("id", "lang", "phrase"), ["lang", "phrase"])
-    known = held.groupBy("block").agg(F.collect_list(F.struct("at", "id")).alias("known"))
-    return blocks.select("block", "symbols").join(known, "block").mapInArrow(number, "block bigint, symbols binary")
+    return _renumbered(blocks, frequent, number)
 
 
 def _phrases(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -229,29 +272,32 @@ def collocations(
     that only occurs inside one longer phrase is left out.
     """
     read = stored(word_blocks(docs, lang_col, text_col, block_bytes), "word-blocks")
-    shorter = stored(_frequent_words(read, least), "frequent-words")
+    entries = read.agg(F.sum(F.size("words"))).first()[0] or 0
+    words = stored(_frequent_words(read, 1 << (entries // RANGE_WORDS).bit_length(), least), "frequent-words")
+    shorter = words.where("block is null").select(F.explode(F.arrays_zip("id", "lang", "phrase", "count")).alias("w")).select("w.*")
+    shorter = shorter.select("*", F.array("count").alias("starts"), F.array("count").alias("ends"))
     totals = read.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    blocks = stored(_as_frequent_words(read, shorter), "phrase-blocks")
+    blocks = stored(_as_frequent_words(read, words), "phrase-blocks")
     lengths = []
-    for words in range(2, longest + 1):
+    for size in range(2, longest + 1):
         largest = shorter.agg(F.max("id")).first()[0] or 0
         if largest >= 1 << 32:
-            raise ValueError(f"more frequent phrases of {words - 1} words than can be numbered: count only phrases that occur more than {least} times")
+            raise ValueError(f"more frequent phrases of {size - 1} words than can be numbered: count only phrases that occur more than {least} times")
         symbols = blocks.agg(F.sum(F.length("symbols"))).first()[0] or 0
         bits, ranges = max(8, -(-largest.bit_length() // 4) * 4), 1 << (symbols // 4 // RANGE_SYMBOLS).bit_length()
         frequent = stored(_frequent(_counted(blocks, bits, ranges), bits, ranges, least), "frequent-pairs")
         shorter = stored(_phrases(frequent, shorter), "phrases")
         lengths.append(shorter)
-        if words < longest:
-            blocks = stored(_renumbered(blocks, frequent, bits, ranges), "phrase-blocks")
+        if size < longest:
+            blocks = stored(_as_frequent_pairs(blocks, frequent, bits, ranges), "phrase-blocks")
 
     scored = []
-    for words, phrases in enumerate(lengths, 2):
-        if words < longest:
-            longer = lengths[words - 1]
+    for size, phrases in enumerate(lengths, 2):
+        if size < longest:
+            longer = lengths[size - 1]
             around = longer.select(F.explode(F.array("first", "second")).alias("id"), F.col("count").alias("around")).groupBy("id").agg(F.max("around").alias("around"))
             phrases = phrases.join(around, "id", "left").where("around is null or around < count")
-        scored.append(phrases.join(totals, "lang").select("lang", "phrase", "count", "n", _weakest_cut(words).alias("cut")))
+        scored.append(phrases.join(totals, "lang").select("lang", "phrase", "count", "n", _weakest_cut(size).alias("cut")))
     found = scored[0]
     for more in scored[1:]:
         found = found.unionByName(more)
