@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coinledger import schemas
+from coinledger.functions import to_day
 
 
 class MissingColumnError(ValueError):
@@ -89,7 +90,7 @@ def _csv_to_schema(df: DataFrame, schema: StructType) -> DataFrame:
             # "1.0" does not cast straight to an integer; go through double.
             v = F.when(blank, None).otherwise(c.try_cast("double").cast(f.dataType))
         elif tname == "date":
-            v = F.when(blank, None).otherwise(F.to_date(F.substring(F.trim(c), 1, 10), "yyyy-MM-dd"))
+            v = F.when(blank, None).otherwise(to_day(c))
         elif tname == "string":
             v = c
         else:
@@ -164,17 +165,7 @@ def scan_facts(
 
 def normalize_queue(queue: DataFrame) -> DataFrame:
     """Queue defaults: null ``attempts`` is 0, null ``last_error`` is empty text, null ``status`` is queued."""
-    return queue.select(
-        "id",
-        "symbol",
-        "name",
-        "date",
-        F.coalesce(F.col("status"), F.lit("queued")).alias("status"),
-        F.coalesce(F.col("attempts"), F.lit(0)).cast("int").alias("attempts"),
-        F.coalesce(F.col("last_error"), F.lit("")).alias("last_error"),
-        "first_seen_utc",
-        "last_attempt_utc",
-    )
+    return coerce_and_default(queue, schemas.RETRY_QUEUE, {"attempts": 0, "last_error": "", "status": "queued"})
 
 
 def scan_queue(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
