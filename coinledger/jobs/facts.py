@@ -132,3 +132,9 @@ def monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     analyst_sql.register_views(spark, t.daily_facts, t.history_facts)
     return analyst_sql.report(spark, "monthly_performance")
+
+
+def momentum_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly returns and growth of five groups of coins sorted by their past week's return."""
+    t = Tables(spark, tables_dir)
+    return analytics.momentum_backtest(dashboard.daily_series(t.daily_facts, t.history_facts))

@@ -51,6 +51,9 @@ def momentum_sign_classifier(clean: DataFrame, train_fraction: float = 0.7, hori
     data = materialize(momentum_features(clean, horizon).withColumn("_day", F.unix_date("date")))
     # one scalar (the cut-off day) comes back to the driver; the rows stay distributed
     cutoff = data.agg(F.percentile_approx("_day", train_fraction, 10_000)).first()[0]
+    if cutoff is None:  # no coin has enough prices: nothing to learn from, and no rows to predict
+        nothing = {name: F.lit(None).cast(kind) for name, kind in (("split", "string"), ("prediction", "double"), ("p_up", "double"))}
+        return data.withColumns(nothing).select("id", "date", *FEATURES, "forward", "label", *nothing)
     tagged = data.withColumn(
         "split", F.when(F.col("_day") <= F.lit(cutoff), F.lit("train")).otherwise(F.lit("test"))
     )
@@ -101,6 +104,8 @@ def volatility_clusters(clean: DataFrame, k: int = 3, seed: int = 7) -> DataFram
         prof.withColumn("_lmean", F.log1p("vol_mean")).withColumn("_lmax", F.log1p("vol_max"))
     )
     cols = ["vol_mean", "vol_cv", "vol_max"]
+    if prof.isEmpty():
+        return prof.select("id", F.lit(None).cast("int").alias("regime"), "n", *cols)
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_lmean", "_lmax"], outputCol="_raw"),

@@ -125,6 +125,32 @@ def momentum_by_market_phase(series: DataFrame, horizon: int = 7, phase_days: in
     )
 
 
+def momentum_backtest(series: DataFrame, groups: int = 5, days: int = 7) -> DataFrame:
+    """What buying coins by their past week's return would have earned, week by week from Monday to Monday.
+
+    Coins with prices on a Monday and a week to either side are dealt into
+    ``groups`` of nearly equal size by trailing return; the last group holds the
+    strongest. ``growth`` is what 1 dollar became when it was spread evenly over the
+    group each week. Mondays with fewer coins than groups are left out.
+    """
+    day, price = F.unix_date("date"), F.col("current_price")
+    coin = Window.partitionBy("id").orderBy(day)
+    known = series.select("id", "date", F.when(price > 0, price).alias("current_price"))
+    known = known.withColumn("_past", F.max("current_price").over(coin.rangeBetween(-days, -days)))
+    known = known.withColumn("_next", F.max("current_price").over(coin.rangeBetween(days, days)))
+    mondays = known.where(F.dayofweek("date") == 2).dropna(subset=["current_price", "_past", "_next"])
+    mondays = mondays.select("id", "date", pct_return("current_price", "_past").alias("trailing"), pct_return("_next", "current_price").alias("forward"))
+    place = F.row_number().over(Window.partitionBy("date").orderBy("trailing", "id")) - 1
+    size = F.count(F.lit(1)).over(Window.partitionBy("date"))
+    dealt = mondays.withColumn("_place", place).withColumn("_size", size).where(F.col("_size") >= groups)
+    bucket = (F.floor(groups * F.col("_place") / F.col("_size")) + 1).cast("int")
+    weeks = dealt.groupBy("date", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("trailing").alias("mean_trailing"), F.avg("forward").alias("mean_forward")
+    )
+    so_far = Window.partitionBy("bucket").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return weeks.withColumn("growth", F.product(1 + F.col("mean_forward") / 100).over(so_far))
+
+
 def top_movers(clean: DataFrame, k: int = 5) -> DataFrame:
     """Per date, the ``k`` coins with the largest ``r1`` (ties by id), numbered ``pos``."""
     r = daily_returns(clean.select("id", "date", "current_price")).where(F.col("r1").isNotNull())

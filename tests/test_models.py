@@ -6,6 +6,9 @@ import datetime as dt
 import math
 import random
 
+from coinledger import ml
+from coinledger.jobs.context import Tables
+from coinledger.operators.facts import clean_facts
 from coinledger.ml import held_out_accuracy, momentum_sign_classifier, volatility_clusters
 
 START = dt.date(2025, 1, 1)
@@ -49,3 +52,8 @@ def test_volatility_regimes_are_ordered(spark):
     out = {r.id: r.regime for r in volatility_clusters(_clean(spark, paths), k=3).collect()}
     for c in range(4):
         assert out[f"calm{c}"] == 0 and out[f"mid{c}"] == 1 and out[f"wild{c}"] == 2
+
+
+def test_models_accept_an_empty_table(spark, sf0001):
+    nothing = clean_facts(Tables(spark, sf0001).daily_facts).where("false")
+    assert ml.momentum_sign_classifier(nothing).isEmpty() and ml.volatility_clusters(nothing).isEmpty()
