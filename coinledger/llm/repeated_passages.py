@@ -153,7 +153,7 @@ def _first_places(group: pa.Table) -> pa.Table:
     block_at, entry, first = block_at[by_block], entry[by_block], first[by_block]
     held, cuts = np.unique(block_at, return_index=True)
     rows = []
-    for at, a, b in zip(held.tolist(), cuts, np.r_[cuts[1:], len(entry)], strict=True):
+    for at, a, b in zip(held.tolist(), cuts, np.r_[cuts, len(entry)][1:], strict=True):
         shared = np.zeros(sizes[at], dtype=np.uint8)
         shared[entry[a:b]] = 1
         others, which = np.unique(first[a:b], return_inverse=True)

@@ -53,3 +53,10 @@ def test_repeats_equal_brute_force(spark, window, block_bytes):
     got = sorted((tuple(r) for r in without_repeats(docs, window, block_bytes=block_bytes).collect()), key=str)
     assert got == brute_force(rows, window)
     assert without_repeats(docs.where("doc_id = 9999")).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 2])
+def test_nothing_is_shared_between_blocks(spark, parts):
+    rows = [(i, " ".join(f"w{i}-{k}" for k in range(30)) + " again and again" * (i == 1) * 12) for i in range(parts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartitionByRange(parts, "doc_id")
+    assert sorted((tuple(r) for r in without_repeats(docs).collect()), key=str) == brute_force(rows, 20)
