@@ -52,6 +52,15 @@ def late_attempts(attempts: DataFrame) -> DataFrame:
     return timed.dropDuplicates(["response_id", "landed_at"])
 
 
+def move_clock(spark: SparkSession, path: str, *times: dt.datetime) -> None:
+    """Add rows without an id that move the clock; without a time, only make sure that the folder exists."""
+    empty = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CHART_RESPONSES.fields])
+    if not times:
+        empty.limit(0).write.mode("append").parquet(path)
+    for at in times:
+        empty.withColumns({name: ts_lit(at) for name in ("requested_at", "landed_at")}).write.mode("append").parquet(path)
+
+
 class HourlyOutcomeStream:
     """Runs over a landing folder and keeps the table of hours and that of late attempts under ``root``."""
 
@@ -63,7 +72,7 @@ class HourlyOutcomeStream:
 
     def run(self, spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> None:
         """Take in everything that has landed since the last run."""
-        self._tick(spark, None)
+        move_clock(spark, self.clock)
         landed = landed_stream(spark, landing_dir, files_per_trigger)
         timed = landed.unionByName(landed_stream(spark, self.clock))
         for df, path in ((hourly_outcomes(timed), self.hours), (late_attempts(landed), self.late)):
@@ -72,16 +81,9 @@ class HourlyOutcomeStream:
 
     def close(self, spark: SparkSession, landing_dir: str, last_request: dt.datetime) -> None:
         """Publish all hours up to ``last_request``, for which nothing more is expected."""
-        self._tick(spark, last_request + dt.timedelta(seconds=_SECONDS + 3602))
+        move_clock(spark, self.clock, last_request + dt.timedelta(seconds=_SECONDS + 3602))
         self.run(spark, landing_dir)
 
-    def _tick(self, spark: SparkSession, at: dt.datetime | None) -> None:
-        """Add a row without an id that moves the clock; without a time, only make sure that the folder exists."""
-        row = spark.range(0 if at is None else 1)
-        times = {name: F.lit(None) if at is None else ts_lit(at) for name in ("requested_at", "landed_at")}
-        columns = [times.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.CHART_RESPONSES.fields]
-        row.select(*columns).write.mode("append").parquet(self.clock)
-
     def published(self, spark: SparkSession) -> DataFrame:
         """The hours published so far."""
         return spark.read.parquet(self.hours)
