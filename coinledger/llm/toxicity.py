@@ -4,10 +4,12 @@
    words are bound to toxic texts: at least ``LIFT`` times as frequent there,
    beyond chance. These words weigh ``EXTRA`` times as much as others.
 2. All documents are counted for the document frequencies of all words.
-3. The examples' TF-IDF vectors over all their words form an index: a dense table
-   for the ``COMMON`` most frequent words, whose products are made for many texts
-   at once, and an inverted list for each other word. Every example is scored, so
-   the neighbours found are exactly the nearest.
+3. The examples' TF-IDF vectors over all their words form a block-max index: the
+   ``COMMON`` most frequent words have a table in blocks of ``BLOCK`` like
+   examples, with each word's largest weight in each block; other words have inverted
+   lists. Rare words are added up first, and the examples they favour set the score
+   to beat. A block whose largest weights cannot reach it is skipped, so the
+   neighbours found are exactly the nearest.
 4. Words of a text that no example holds cannot bring it nearer to one, but count
    in its length. Their document frequencies are too many to send to all tasks;
    they are joined to the few such words of each text.
@@ -46,7 +48,9 @@ NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.3
 EXTRA = 4.0
 COMMON = 512
-GROUP = 64
+BLOCK = 32
+LEADERS = 64
+GROUP = 128
 TIE = 1e-6
 CALIBRATION = 3_000
 
@@ -140,46 +144,78 @@ def document_frequencies(docs: DataFrame, terms: Terms) -> tuple[np.ndarray, int
 
 
 class ExampleIndex:
-    """Example vectors by word. Equal vectors are one entry with several votes."""
+    """Example vectors by word, in blocks. Equal vectors are one entry with several votes."""
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], ids: list[int], labels: list[int], n_terms: int):
         groups: dict[bytes, int] = {}
-        self.entry_of = np.array([groups.setdefault(sha256(t.tobytes() + w.tobytes()).digest(), len(groups)) for t, w in vectors], dtype=np.int64)
-        first = np.unique(self.entry_of, return_index=True)[1]
-        self.ids = np.full(len(first), np.iinfo(np.int64).max)
-        np.minimum.at(self.ids, self.entry_of, np.array(ids, dtype=np.int64))
-        self.votes = np.zeros((len(first), 2))
-        np.add.at(self.votes, self.entry_of, np.c_[np.ones(len(ids)), np.array(labels, dtype=np.float64)])
+        found = np.array([groups.setdefault(sha256(t.tobytes() + w.tobytes()).digest(), len(groups)) for t, w in vectors], dtype=np.int64)
+        first = np.unique(found, return_index=True)[1]
         entry = np.repeat(np.arange(len(first), dtype=np.int32), [len(vectors[i][0]) for i in first])
         term = np.concatenate([vectors[i][0] for i in first]) if len(first) else np.zeros(0, np.int64)
         weight = np.concatenate([vectors[i][1] for i in first]).astype(np.float32, copy=False) if len(first) else np.zeros(0, np.float32)
         common = np.argsort(-np.bincount(term, minlength=n_terms), kind="stable")[:COMMON]
         self.column = np.full(n_terms, -1, dtype=np.int32)
         self.column[common] = np.arange(len(common))
-        self.table = np.zeros((len(common), len(first)), dtype=np.float32)
         dense = self.column[term] >= 0
-        self.table[self.column[term[dense]], entry[dense]] = weight[dense]
-        entry, term, weight = entry[~dense], term[~dense], weight[~dense]
+        table = np.zeros((-(-len(first) // BLOCK) * BLOCK, len(common)), dtype=np.float32)
+        table[entry[dense], self.column[term[dense]]] = weight[dense]
+        # like texts side by side keep the blocks' bounds tight: by the nearest of some leaders, then by length
+        lengths = np.bincount(entry, minlength=len(first))
+        leaders = table[np.argsort(lengths, kind="stable")[:: max(len(first) // LEADERS, 1)]]
+        order = np.lexsort((lengths, (table[: len(first)] @ leaders.T).argmax(axis=1))) if len(first) else np.zeros(0, np.int64)
+        place = np.argsort(order).astype(np.int32)
+        for column in table.T:  # one at a time, as the table is large
+            column[: len(first)] = column[order]
+        self.table, self.largest = table, table.reshape(-1, BLOCK, len(common)).max(axis=1)
+        self.entry_of = place[found]
+        self.ids = np.full(len(first), np.iinfo(np.int64).max)
+        np.minimum.at(self.ids, self.entry_of, np.array(ids, dtype=np.int64))
+        self.votes = np.zeros((len(first), 2))
+        np.add.at(self.votes, self.entry_of, np.c_[np.ones(len(ids)), np.array(labels, dtype=np.float64)])
+        entry, term, weight = place[entry[~dense]], term[~dense], weight[~dense]
         order = np.argsort(term, kind="stable")
         self.entry, self.weight = entry[order], weight[order]
         self.starts = np.searchsorted(term[order], np.arange(n_terms + 1))
-
-    def products(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-        """For each vector its product with every entry."""
+        self.skipped = self.compared = 0  # blocks, over all searches
+
+    def _rare(self, term: np.ndarray, weight: np.ndarray) -> np.ndarray | float:
+        """The part of each entry's product that comes from the inverted lists."""
+        starts, ends = self.starts[term], self.starts[term + 1]
+        listed = np.flatnonzero(ends > starts)
+        if not len(listed):
+            return 0.0
+        spans = [slice(a, b) for a, b in zip(starts[listed].tolist(), ends[listed].tolist(), strict=True)]
+        added = np.concatenate([self.weight[s] for s in spans]) * np.repeat(weight[listed].astype(np.float32), (ends - starts)[listed])
+        return np.bincount(np.concatenate([self.entry[s] for s in spans]), added, len(self.table))
+
+    def products(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[np.ndarray]:
+        """For each vector its product with every entry that can be among the ``k`` nearest, and 0 for the others."""
         for at in range(0, len(vectors), GROUP):
             group = vectors[at : at + GROUP]
-            columns = [self.column[term] for term, _ in group]
-            dense = np.zeros((len(group), len(self.table)), dtype=np.float32)
-            for row, column, (_, weight) in zip(dense, columns, group, strict=True):
-                row[column[column >= 0]] = weight[column >= 0]
-            for scores, column, (term, weight) in zip(dense @ self.table, columns, group, strict=True):
-                starts, ends = self.starts[term], self.starts[term + 1]
-                listed = np.flatnonzero(ends > starts)
-                if len(listed):
-                    spans = [slice(a, b) for a, b in zip(starts[listed].tolist(), ends[listed].tolist(), strict=True)]
-                    added = np.concatenate([self.weight[s] for s in spans]) * np.repeat(weight[listed].astype(np.float32), (ends - starts)[listed])
-                    scores += np.bincount(np.concatenate([self.entry[s] for s in spans]), added, len(scores)).astype(np.float32)
-                yield scores
+            common = np.zeros((len(group), self.table.shape[1]), dtype=np.float32)
+            scores = np.zeros((len(group), len(self.table)), dtype=np.float32)
+            beat = np.zeros(len(group), dtype=np.float32)
+            for i, (term, weight) in enumerate(group):
+                column = self.column[term]
+                common[i, column[column >= 0]] = weight[column >= 0]
+                scores[i] = self._rare(term, weight)
+                if k < len(self.table):
+                    best = np.argpartition(scores[i], -k)[-k:]
+                    beat[i] = (scores[i, best] + self.table[best] @ common[i]).min()
+            blocks = scores.reshape(len(group), -1, BLOCK)
+            reach = blocks.max(axis=2) + common @ self.largest.T
+            if k <= BLOCK and len(self.table):
+                for i, b in enumerate(reach.argmax(axis=1).tolist()):  # the most promising block may set a higher one
+                    beat[i] = max(beat[i], np.partition(blocks[i, b] + self.table[b * BLOCK : (b + 1) * BLOCK] @ common[i], -k)[-k])
+            able = reach >= beat[:, None] - 2 * TIE
+            self.compared += int(able.sum())
+            self.skipped += int((~able).sum())
+            for b in range(able.shape[1]):
+                rows = np.flatnonzero(able[:, b])
+                if len(rows):
+                    blocks[rows, b] += common[rows] @ self.table[b * BLOCK : (b + 1) * BLOCK].T
+            blocks[~able] = 0
+            yield from scores[:, : len(self.ids)]
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> list[tuple[float, int, float, float]]:
         """(cosine, entry, votes, toxic votes) of the nearest entries, nearest first, until ``k`` votes are in."""
@@ -189,7 +225,7 @@ class ExampleIndex:
         self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int, without: list[tuple[int, int]] | None = None
     ) -> Iterator[list[tuple[float, int, float, float]]]:
         """``nearest`` for many vectors. ``without``: for each an entry and a label; one vote of that label is left out there."""
-        for i, scores in enumerate(self.products(vectors)):
+        for i, scores in enumerate(self.products(vectors, k + 1)):
             # one entry more than votes are asked for, as one may be left without any
             least = np.partition(scores, -k - 1)[-k - 1] if len(scores) > k else 0.0
             at = np.flatnonzero((scores >= least - TIE) & (scores > 0))

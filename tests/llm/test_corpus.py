@@ -286,6 +286,7 @@ def test_example_search_is_exact():
         near = index.nearest(term, weight, 10)
         cosines = [n[0] for n in near for _ in range(int(n[2]))]  # equal vectors are one entry with several votes
         assert np.allclose(cosines[:10], np.sort(full[:, term] @ weight)[::-1][:10])
+    assert index.skipped > 0 and index.compared > 0
 
 
 def test_quality_tells_symbol_runs(spark):
