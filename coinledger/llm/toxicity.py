@@ -297,6 +297,20 @@ class ToxicityModel:
             curve = logistic_fit(np.array(votes), np.array(labels[: len(first)], dtype=np.float64))
         self.judgement = Judgement(base, curve)
 
+    def parts(self) -> tuple[np.ndarray, np.ndarray, dict | None]:
+        """What a search needs, as plain arrays: tasks can read these without an installed copy of this library."""
+        return self.terms.hashes, self.rarity, self.index and vars(self.index)
+
+    @classmethod
+    def from_parts(cls, hashes: np.ndarray, rarity: np.ndarray, index: dict | None) -> ToxicityModel:
+        """A model that searches, from its ``parts``."""
+        model = cls.__new__(cls)
+        model.terms, model.rarity, model.index = Terms(hashes), rarity, None
+        if index is not None:
+            model.index = ExampleIndex.__new__(ExampleIndex)
+            vars(model.index).update(index)
+        return model
+
     def weights(self, term: np.ndarray, count: np.ndarray) -> np.ndarray:
         return (1 + np.log(count)) * self.rarity[term]
 
@@ -348,11 +362,12 @@ def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     key = texts.schema[0]
     near_type = pa.list_(pa.struct([("product", pa.float64()), ("doc_id", pa.int64()), ("votes", pa.float64()), ("toxic", pa.float64())]))
 
-    sent = texts.sparkSession.sparkContext.broadcast(model)
+    sent = texts.sparkSession.sparkContext.broadcast(model.parts())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = ToxicityModel.from_parts(*sent.value)
         for batch in batches:
-            squares, near, others, counts = zip(*sent.value.search(batch.column(1)), strict=True) if len(batch) else ((), (), (), ())
+            squares, near, others, counts = zip(*finder.search(batch.column(1)), strict=True) if len(batch) else ((), (), (), ())
             near = [[dict(zip(("product", "doc_id", "votes", "toxic"), n, strict=True)) for n in found] for found in near]
             columns = [pa.array(squares, pa.float64()), pa.array(near, near_type), *(pa.array(c, pa.list_(pa.int64())) for c in (others, counts))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [key.name, "square", "near", "words", "counts"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import re
 import zlib
@@ -254,6 +255,7 @@ def test_toxicity_finds_marked_texts(spark):
     assert all((scores[i].score >= 0.5) == (i % 5 == 0) for i in range(300, 400))
     assert scores[300].evidence[0].doc_id % 5 == 0 and scores[1000].score == scores[1001].score < 0.5
     assert toxicity.without_toxic(docs, model).count() == 322
+    assert b"coinledger" not in pickle.dumps(model.parts())  # executors read it without the library
     unlabelled = toxicity.fit_toxicity(docs, labels.limit(0), "label")
     assert {r.score for r in toxicity.score_documents(docs, unlabelled).collect()} == {0.0}
 
