@@ -174,7 +174,7 @@ class ExampleIndex:
         np.add.at(self.votes, self.entry_of, np.c_[np.ones(len(ids)), np.array(labels, dtype=np.float64)])
         entry, term, weight = place[entry[~dense]], term[~dense], weight[~dense]
         order = np.argsort(term, kind="stable")
-        self.entry, self.weight = entry[order], weight[order]
+        self.entry, self.weight = entry[order].astype(np.intp), weight[order]
         self.starts = np.searchsorted(term[order], np.arange(n_terms + 1))
         self.skipped = self.compared = 0  # blocks, over all searches
 
@@ -199,11 +199,13 @@ class ExampleIndex:
                 column = self.column[term]
                 common[i, column[column >= 0]] = weight[column >= 0]
                 scores[i] = self._rare(term, weight)
-                if k < len(self.table):
-                    best = np.argpartition(scores[i], -k)[-k:]
-                    beat[i] = (scores[i, best] + self.table[best] @ common[i]).min()
             blocks = scores.reshape(len(group), -1, BLOCK)
-            reach = blocks.max(axis=2) + common @ self.largest.T
+            most = blocks.max(axis=2)
+            if k < most.shape[1]:
+                for i, b in enumerate(np.argpartition(most, -k, axis=1)[:, -k:]):  # the best entries of k blocks
+                    best = b * BLOCK + blocks[i, b].argmax(axis=1)
+                    beat[i] = (scores[i, best] + self.table[best] @ common[i]).min()
+            reach = most + common @ self.largest.T
             if k <= BLOCK and len(self.table):
                 for i, b in enumerate(reach.argmax(axis=1).tolist()):  # the most promising block may set a higher one
                     beat[i] = max(beat[i], np.partition(blocks[i, b] + self.table[b * BLOCK : (b + 1) * BLOCK] @ common[i], -k)[-k])
