@@ -7,6 +7,8 @@ was edited. Pieces are found by the first twelve bytes at each word of a text, a
 one vectorised lookup; around a hit, Myers' bit-parallel algorithm gives the
 least edit distance between the item and any part of the text.
 
+Scripts written without spaces, such as Chinese or Thai, are cut at characters:
+each is a word of its own, so items are found in the middle of a sentence, too.
 Case and punctuation don't count; distances are in UTF-8 bytes of the remaining
 words. The index of the items is sent to all tasks, so items are taken in blocks
 of at most ``BLOCK_BYTES``, one pass over the corpus for each block.
@@ -32,12 +34,14 @@ from coinledger.llm.words import _WORD, byte_slices, text_array
 PIECE_BYTES = 12
 BLOCK_BYTES = 4_000_000
 _SPACE = 32
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def spaced_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Lower-case words, each after one space: (index of the first text, bytes, text offsets into them)."""
     nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
-    texts = pc.binary_join_element_wise(nothing, pc.utf8_lower(text_array(column)), space)
+    lower = pc.replace_substring_regex(pc.utf8_lower(text_array(column)), _UNSPACED, r" \1 ")
+    texts = pc.binary_join_element_wise(nothing, lower, space)
     for first, data, offsets in byte_slices(texts):
         is_word = _WORD[data]
         kept = is_word.copy()

@@ -312,6 +312,20 @@ def test_passages_are_found_whole_and_edited(spark):
     assert contamination.find_passages(docs, bench.limit(0)).count() == 0
 
 
+def test_passages_are_found_in_scripts_without_spaces(spark):
+    # made-up runs of characters, not sentences
+    draw = random.Random(12)
+    chinese, thai = ("".join(draw.choices(letters, k=60)) for letters in ("天地玄黃宇宙洪荒日月盈昃辰宿列張寒來暑往", "กขคงจฉชซญดตถทนบปผพฟมยรลวสหอ"))
+    around = "".join(draw.choices("秋收冬藏閏餘成歲律呂調陽", k=2000))
+    edited = chinese[:20] + "雲" + chinese[21:45] + chinese[46:]
+    rows = [(0, around + chinese + around, "s"), (1, around + edited + around, "s"), (2, around * 20, "s"), (3, f"abc{thai}abc", "s"), (4, chinese[:30], "s")]
+    docs, bench = spark.createDataFrame(rows, DOCS), spark.createDataFrame([(1, chinese), (2, thai)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.distance for r in contamination.find_passages(docs, bench).collect()}
+    assert set(found) == {(0, 1), (1, 1), (3, 2)} and found[0, 1] == found[3, 2] == 0 < found[1, 1]
+    assert {r.doc_id for r in contamination.without_passages(docs, bench).collect()} == {2, 4}
+    assert contamination.find_passages(docs.limit(0), bench).count() == contamination.without_passages(docs.limit(0), bench).count() == 0
+
+
 def test_least_distance_equals_the_table_method():
     draw = random.Random(1)
     for _ in range(300):
