@@ -174,7 +174,7 @@ class ExampleIndex:
         np.add.at(self.votes, self.entry_of, np.c_[np.ones(len(ids)), np.array(labels, dtype=np.float64)])
         entry, term, weight = place[entry[~dense]], term[~dense], weight[~dense]
         order = np.argsort(term, kind="stable")
-        self.entry, self.weight = entry[order].astype(np.intp), weight[order]
+        self.entry, self.weight = entry[order], weight[order]
         self.starts = np.searchsorted(term[order], np.arange(n_terms + 1))
         self.skipped = self.compared = 0  # blocks, over all searches
 
@@ -310,7 +310,7 @@ class ToxicityModel:
         model.terms, model.rarity, model.index = Terms(hashes), rarity, None
         if index is not None:
             model.index = ExampleIndex.__new__(ExampleIndex)
-            vars(model.index).update(index)
+            vars(model.index).update(index, entry=index["entry"].astype(np.intp))  # sent in half the size, summed faster
         return model
 
     def weights(self, term: np.ndarray, count: np.ndarray) -> np.ndarray:
