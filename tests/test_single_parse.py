@@ -35,6 +35,19 @@ def test_a_load_parses_each_body_once_and_stores_none(spark, sf0001, monkeypatch
     assert "from_json" not in result._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_body_is_judged_once_and_not_for_each_of_its_points(spark, sf0001, monkeypatch):
+    plans = []
+
+    def spy(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return df.checkpoint()
+
+    monkeypatch.setattr(responses, "materialize", spy)
+    responses.parse_once(responses.resolve_requests(Tables(spark, sf0001).chart_responses))
+    per_point, found, _ = plans[0].partition("Generate explode(")
+    assert found and "forall" not in per_point
+
+
 def test_outcomes_and_samples_equal_the_separate_functions(spark, sf0001):
     requests = responses.resolve_requests(Tables(spark, sf0001).chart_responses)
     outcomes, samples = responses.parse_once(requests)
