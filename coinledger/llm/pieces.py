@@ -22,9 +22,12 @@ from __future__ import annotations
 import heapq
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from copy import copy
 from functools import cached_property
 from hashlib import blake2b
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +41,8 @@ REMEMBER = 150_000
 GROUP_CHARS = 1 << 18
 LONG_WORD = 100
 _MARK = "▁"
-_NEVER = np.iinfo(np.int64).max
+_NEVER = np.iinfo(np.int32).max
+_GONE = -(1 << 30)  # no symbol: its place was merged into the one before
 _RUNS = re.compile(" +[^ ]*")
 
 
@@ -58,7 +62,11 @@ class PieceModel:
             self.text[i] = piece.replace(_MARK, " ").encode()
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
-        self.chars = {(" " if piece == _MARK else piece): i for piece, i in ids.items() if len(piece) == 1}
+        # unknown characters stand as negative numbers until all is merged
+        self.chars = -1 - np.arange(0x110000)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.chars[ord(" " if piece == _MARK else piece)] = i
         # every way to put a piece together from two others, and its rank: the higher its score, the earlier
         rank = {i: r for r, i in enumerate(sorted(plain, key=lambda i: (-sp.get_score(i), i)))}
         found = sorted(
@@ -68,6 +76,36 @@ class PieceModel:
             if piece[:k] in ids and piece[k:] in ids
         )
         self.pairs, self.ranks, self.merged = (np.array(column, dtype=np.int64) for column in zip(*found, strict=True))
+        self.by_rank = np.array(sorted(rank, key=rank.__getitem__), dtype=np.int64)
+        self.place_bits = 31 - n.bit_length()  # a rank and a place in a word share 31 bits
+        # a hash table of the pairs: each in its slot or, if that is taken, in the next free one
+        bits = len(self.pairs).bit_length() + 2
+        self._shift = np.uint64(64 - bits)
+        self._slots = np.full((1 << bits) + len(self.pairs) + 1, -1)
+        self._places = np.zeros(len(self._slots), dtype=np.int64)
+        left, slot = np.arange(len(self.pairs)), self._slot(self.pairs)
+        while len(left):
+            free = np.flatnonzero(self._slots[slot] < 0)
+            self._places[slot[free]] = left[free]  # of several for one slot, the last stays
+            put = free[self._places[slot[free]] == left[free]]
+            self._slots[slot[put]] = self.pairs[left[put]]
+            rest = np.delete(np.arange(len(left)), put)
+            left, slot = left[rest], slot[rest] + 1
+
+    def _slot(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self._shift).astype(np.int64)
+
+    def _known(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the pairs form a piece, and the place of each of these in the table of pairs."""
+        slot = self._slot(pairs)
+        there = self._slots[slot]
+        taken = np.flatnonzero((there != pairs) & (there >= 0))
+        while len(taken):
+            slot[taken] += 1
+            there[taken] = self._slots[slot[taken]]
+            taken = taken[(there[taken] != pairs[taken]) & (there[taken] >= 0)]
+        hits = np.flatnonzero((there == pairs) & (pairs >= 0))
+        return hits, self._places[slot[hits]]
 
     def segment(self, words: list[str], keys: int | np.ndarray, dropout: float, merges: list[tuple[np.ndarray, np.ndarray]] | None = None) -> list[bytes]:
         """The pieces of each word as little-endian 32-bit ids.
@@ -77,51 +115,102 @@ class PieceModel:
         and place.
         """
         lengths = np.array([len(w) for w in words])
-        word = np.repeat(np.arange(len(words)), lengths)
+        symbol, sizes = self.merge(self.symbols("".join(words)), lengths, np.broadcast_to(np.asarray(keys, dtype=np.uint64), len(words)), dropout, merges)
+        flat, ends = symbol.astype("<i4").tobytes(), np.cumsum(sizes) * 4
+        return [flat[b - n : b] for b, n in zip(ends.tolist(), (sizes * 4).tolist(), strict=True)]
+
+    def symbols(self, text: str) -> np.ndarray:
+        """The symbol of each character."""
+        return self.chars[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")]
+
+    def merge(
+        self, symbol: np.ndarray, lengths: np.ndarray, key: np.ndarray, dropout: float, merges: list[tuple[np.ndarray, np.ndarray]] | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``segment`` for words given as symbols, one after the other: all their pieces, and how many each word has."""
+        word = np.repeat(np.arange(len(lengths)), lengths)
         starts = np.cumsum(lengths) - lengths
         at = np.arange(len(word)) - starts[word]
-        text = "".join(words)
-        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
-        # unknown characters stand as negative numbers until the end
-        distinct, which = np.unique(points, return_inverse=True)
-        symbol = np.array([self.chars.get(chr(c), -1 - c) for c in distinct.tolist()])[which]
-        key = np.broadcast_to(np.asarray(keys, dtype=np.uint64), len(words))
         skipped = np.uint64(int(dropout * (1 << 53)))
-        done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        left = np.full(len(word), _GONE, dtype=np.int64)
         for w in np.flatnonzero(lengths > LONG_WORD).tolist():
-            left = self._merge_by_heap(symbol[starts[w] : starts[w] + lengths[w]].tolist(), int(key[w]), int(skipped))
-            done.append((np.full(len(left), w), *np.array(left, dtype=np.int64).T))
-        short = lengths[word] <= LONG_WORD
-        word, at, symbol = word[short], at[short], symbol[short]
-        while len(symbol):
-            pair = np.where((word[1:] == word[:-1]) & (symbol[1:] >= 0) & (symbol[:-1] >= 0), symbol[:-1] << 20 | symbol[1:], -1)
-            entry = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            usable = self.pairs[entry] == pair
-            if dropout > 0:
-                i = np.flatnonzero(usable)
-                place = (at[i] << 40 | at[i + 1] << 20 | entry[i]).astype(np.uint64)
-                usable[i] = mix(key[word[i]] ^ mix(place)) >> np.uint64(11) >= skipped
-            order = np.r_[np.where(usable, self.ranks[entry] << 32 | np.arange(len(pair)), _NEVER), _NEVER]
-            first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
-            best = np.minimum.reduceat(order, first)
-            active = np.repeat(best != _NEVER, np.diff(np.r_[first, len(word)]))
-            done.append((word[~active], at[~active], symbol[~active]))
-            left = (best[best != _NEVER] & 0xFFFFFFFF).astype(np.int64)
+            found = self._merge_by_heap(symbol[starts[w] : starts[w] + lengths[w]].tolist(), int(key[w]), int(skipped))
+            places, symbols = np.array(found, dtype=np.int64).T
+            left[starts[w] + places] = symbols
+        short = np.flatnonzero(lengths[word] <= LONG_WORD)
+        if len(short):
+            left[short] = self._merge_together(word[short], at[short], symbol[short], lengths, key, skipped, merges)
+        kept = np.flatnonzero(left != _GONE)
+        word, symbol = word[kept], left[kept]
+        unknown = np.flatnonzero(symbol < 0)
+        if len(unknown):
+            raw = [chr(-1 - s).encode("utf-8", "surrogatepass") for s in symbol[unknown].tolist()]
+            size = np.ones(len(symbol), dtype=np.int64)
+            size[unknown] = [len(r) for r in raw]
+            word, symbol = np.repeat(word, size), np.repeat(symbol, size)
+            symbol[symbol < 0] = [self.bytes[b] for r in raw for b in r]
+        return symbol, np.bincount(word, minlength=len(lengths))
+
+    def _merge_together(
+        self, word: np.ndarray, at: np.ndarray, symbol: np.ndarray, lengths: np.ndarray, key: np.ndarray, skipped: np.uint64, merges: list | None
+    ) -> np.ndarray:
+        """The symbol that each character's place holds after all merges, or ``_GONE``; one merge in each word at a time.
+
+        The first characters of all words lie side by side, then all second ones, and
+        so on, longest words first; so the best merges of all words are the minimum of
+        a few rows. A merge only looks up the two pairs that it makes anew.
+        """
+        rows = np.flatnonzero(np.bincount(word, minlength=len(lengths)))
+        rows = rows[np.argsort(-lengths[rows], kind="stable")]
+        column = np.zeros(len(lengths), dtype=np.int64)
+        column[rows] = np.arange(len(rows))
+        longest = int(lengths[rows[0]])
+        # each word has an empty place before its first character and one behind its last
+        wide = np.r_[len(rows), np.searchsorted(-lengths[rows], -np.arange(longest + 1), side="right")]
+        base = np.cumsum(wide) - wide
+        cell = base[at + 1] + column[word]
+        symbols = np.full(int(wide.sum()), _GONE, dtype=np.int64)
+        symbols[cell] = symbol
+        place = np.repeat(np.arange(len(wide)), wide)
+        after, before = place + 1, place - 1
+        best_of = np.full(len(symbols), _NEVER, dtype=np.int32)
+        entries = np.zeros(len(symbols) if merges is not None else 0, dtype=np.int64)
+        keys = key[rows]
+
+        def consider(a: np.ndarray, b: np.ndarray, of: np.ndarray) -> None:
+            """Note the rank of each pair at places a and b of words ``of``, unless it forms no piece or dropout skips it."""
+            cells = base[a] + of
+            hits, entry = self._known(symbols[cells] << 20 | symbols[base[b] + of])
+            if skipped:
+                drawn = ((a[hits] - 1) << 40 | (b[hits] - 1) << 20 | entry).astype(np.uint64)
+                stay = np.flatnonzero(mix(keys[of[hits]] ^ mix(drawn)) >> np.uint64(11) >= skipped)
+                hits, entry = hits[stay], entry[stay]
+            best_of[cells] = _NEVER
+            best_of[cells[hits]] = self.ranks[entry] << self.place_bits | a[hits]
+            if merges is not None:
+                entries[cells[hits]] = entry
+
+        inner = np.flatnonzero(at + 1 < lengths[word])
+        consider(at[inner] + 1, at[inner] + 2, column[word[inner]])
+        while True:
+            best = best_of[base[1] : base[1] + wide[1]].copy()
+            for k in range(2, longest):
+                np.minimum(best[: wide[k]], best_of[base[k] : base[k] + wide[k]], out=best[: wide[k]])
+            of = np.flatnonzero(best != _NEVER)
+            if not len(of):
+                return symbols[cell]
+            chosen = best[of].astype(np.int64)
+            a = chosen & ((1 << self.place_bits) - 1)
+            here = base[a] + of
+            b = after[here]
+            gone = base[b] + of
+            c = after[gone]
             if merges is not None:
-                merges.append((word[left], at[left] << 40 | at[left + 1] << 20 | entry[left]))
-            symbol = symbol.copy()
-            symbol[left] = self.merged[entry[left]]
-            active[left + 1] = False
-            word, at, symbol = word[active], at[active], symbol[active]
-        word, at, symbol = (np.concatenate(column) for column in zip(*done, strict=True))
-        order = np.lexsort((at, word))
-        word, symbol = word[order], symbol[order]
-        if (symbol < 0).any():
-            raw = [[s] if s >= 0 else [self.bytes[b] for b in chr(-1 - s).encode("utf-8", "surrogatepass")] for s in symbol.tolist()]
-            word = np.repeat(word, [len(r) for r in raw])
-            symbol = np.array([s for r in raw for s in r])
-        flat, cuts = symbol.astype("<i4").tobytes(), np.searchsorted(word, np.arange(len(words) + 1)) * 4
-        return [flat[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+                merges.append((rows[of], (a - 1) << 40 | (b - 1) << 20 | entries[here]))
+            symbols[here], symbols[gone] = self.by_rank[chosen >> self.place_bits], _GONE
+            best_of[gone] = _NEVER
+            after[here] = c
+            before[base[c] + of] = a
+            consider(np.r_[before[here], a], np.r_[a, c], np.r_[of, of])
 
     @cached_property
     def _entries(self) -> dict[int, tuple[int, int, int]]:
@@ -171,54 +260,81 @@ def split_words(text: str) -> list[str]:
     return [run[1:] for run in _RUNS.findall(" " + text)] if "  " in text or text[0] == " " else text.split(" ")
 
 
+class Lists:
+    """Lists of numbers, kept one after the other in one array."""
+
+    def __init__(self, dtype: type):
+        self.values, self.starts, self.sizes = np.zeros(0, dtype), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self.starts = np.concatenate([self.starts, len(self.values) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.values = np.concatenate([self.values, values.astype(self.values.dtype)])
+
+    def take(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the lists ``which``, one list after the other, and the size of each."""
+        sizes = self.sizes[which]
+        ends = np.cumsum(sizes)
+        shift = np.repeat(self.starts[which] - ends + sizes, sizes)
+        shift += np.arange(len(shift))
+        return self.values[shift], sizes
+
+
 class PieceEncoder:
     """Encodes texts, remembering how the words it has seen merge without dropout."""
 
     def __init__(self, model: PieceModel, seed: int = 0, dropout: float = DROPOUT):
         self.model, self.seed, self.dropout = model, zlib.crc32(str(seed).encode()), dropout
-        self.known: dict[str, tuple[bytes, bytes]] = {}  # the pieces, and hashes of the places merged
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = defaultdict(count().__next__)  # the number of each word, given when it is first met
+        # for each word its characters, its pieces, and hashes of the places merged
+        self.spelled, self.pieces, self.places = Lists(np.int32), Lists(np.int32), Lists(np.uint64)
 
     def _learn(self, words: list[str]) -> None:
         merges: list[tuple[np.ndarray, np.ndarray]] = []
-        found = self.model.segment([" " + w for w in words], 0, 0.0, merges)
+        symbols, lengths = self.model.symbols(" " + " ".join(words)), np.fromiter(map(len, words), np.int64, len(words)) + 1
+        self.spelled.add(symbols, lengths)
+        self.pieces.add(*self.model.merge(symbols, lengths, np.zeros(len(words), np.uint64), 0.0, merges))
         word, place = (np.concatenate([np.zeros(0, np.int64), *(m[i] for m in merges)]) for i in (0, 1))
-        order = np.argsort(word, kind="stable")
-        places, cuts = mix(place[order]).tobytes(), np.searchsorted(word[order], np.arange(len(words) + 1)) * 8
-        self.known.update((w, (p, places[a:b])) for w, p, a, b in zip(words, found, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
+        self.places.add(mix(place[np.argsort(word, kind="stable")]), np.bincount(word, minlength=len(words)))
 
     def __call__(self, texts: list[str], draws: list[int]) -> list[np.ndarray]:
         """The pieces of each text; ``draws`` holds a number of up to 64 bits for each, by which its dropout is drawn."""
         split = [split_words(text) for text in texts]
-        words = [w for found in split for w in found]
         if len(self.known) > REMEMBER:
-            self.known.clear()
-        distinct = {w: i for i, w in enumerate(dict.fromkeys(words))}
-        new = sorted(distinct.keys() - self.known.keys())
-        if new:
-            self._learn(new)
-        pieces = [self.known[w][0] for w in words]
+            self._forget()
+        before = len(self.known)
         cuts = np.cumsum([0, *map(len, split)])
-        if self.dropout > 0 and words:
-            position = np.arange(len(words)) - np.repeat(cuts[:-1], np.diff(cuts))
+        source = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, int(cuts[-1]))
+        if len(self.known) > before:
+            self._learn(list(islice(self.known, before, None)))
+        found = self.pieces
+        if self.dropout > 0:
+            position = np.arange(len(source)) - np.repeat(cuts[:-1], np.diff(cuts))
             documents = mix(mix(np.array(draws, dtype=np.uint64)) + np.uint64(self.seed))
             keys = mix(np.repeat(documents, np.diff(cuts)) + position.astype(np.uint64))
-            again = self._skipping(np.fromiter(map(distinct.__getitem__, words), np.int64, len(words)), list(distinct), keys)
+            again = self._skipping(source, None, keys)
             if len(again):
-                made = self.model.segment([" " + words[i] for i in again.tolist()], keys[again], self.dropout)
-                for i, found in zip(again.tolist(), made, strict=True):
-                    pieces[i] = found
-        return [np.frombuffer(b"".join(pieces[a:b]), "<i4") for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-
-    def _skipping(self, which: np.ndarray, distinct: list[str], keys: np.ndarray) -> np.ndarray:
-        """The occurrences whose draw skips a merge of their word; of long words all, as their merges are not kept."""
-        kept = [self.known[w][1] for w in distinct]
-        places, lengths = np.frombuffer(b"".join(kept), np.uint64), np.array([len(k) // 8 for k in kept])
-        n = lengths[which]
-        occurrence = np.repeat(np.arange(len(which)), n)
-        at = np.arange(len(occurrence)) + np.repeat((np.cumsum(lengths) - lengths)[which] - (np.cumsum(n) - n), n)
-        skipped = mix(keys[occurrence] ^ places[at]) >> np.uint64(11) < np.uint64(int(self.dropout * (1 << 53)))
-        again = np.array([len(w) >= LONG_WORD for w in distinct])[which]
-        again[occurrence[skipped]] = True
+                made = self.model.merge(*self.spelled.take(source[again]), keys[again], self.dropout)
+                found = copy(self.pieces)
+                source[again] = len(found.sizes) + np.arange(len(again))
+                found.add(*made)
+        pieces, sizes = found.take(source)
+        ends = np.r_[0, np.cumsum(sizes)][cuts].tolist()
+        return [pieces[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+    def _skipping(self, which: np.ndarray, distinct: list[str] | None, keys: np.ndarray) -> np.ndarray:
+        """The occurrences whose draw skips a merge of their word; of long words all, as their merges are not kept.
+
+        ``which``: the place of each occurrence's word in ``distinct``, or without that list the word's number.
+        """
+        numbers = which if distinct is None else np.array([self.known[w] for w in distinct])[which]
+        places, sizes = self.places.take(numbers)
+        skipped = mix(np.repeat(keys, sizes) ^ places) >> np.uint64(11) < np.uint64(int(self.dropout * (1 << 53)))
+        again = self.spelled.sizes[numbers] > LONG_WORD
+        again[np.repeat(np.arange(len(numbers)), sizes)[skipped]] = True
         return np.flatnonzero(again)
 
 

@@ -156,6 +156,21 @@ def test_long_runs_without_spaces_merge_like_short_ones(monkeypatch):
             assert own.segment(runs, 7 << 20, dropout) == by_heap
 
 
+def test_a_merge_looks_up_only_the_pairs_it_makes(monkeypatch):
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
+        own = pieces.PieceModel(f.read())
+    draw = random.Random(5)
+    runs = [" " + "".join(draw.choices("aeinorst漢☃", k=draw.randint(0, 99))) for _ in range(200)]
+    keys, looked_up, known = np.arange(200, dtype=np.uint64), [], own._known
+    monkeypatch.setattr(own, "_known", lambda pairs: looked_up.append(len(pairs)) or known(pairs))
+    merges = []
+    found = own.segment(runs, keys, 0.1, merges)
+    made = sum(len(word) for word, _ in merges)
+    assert made > 1000 and sum(looked_up) <= sum(map(len, runs)) + 2 * made
+    monkeypatch.setattr(pieces, "LONG_WORD", 0)
+    assert own.segment(runs, keys, 0.1) == found
+
+
 # --- near duplicates
 
 
